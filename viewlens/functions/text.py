@@ -48,7 +48,7 @@ def parse_bigint_digits(col: Column) -> Column:
 def parse_iso_date(col: Column) -> Column:
     """A strict ``yyyy-MM-dd`` calendar date, or null."""
     return F.when(col.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"),
-                  F.try_to_date(col, _lit("yyyy-MM-dd")))
+                  F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def csv_line_is_valid(line: Column, n_fields: int) -> Column:

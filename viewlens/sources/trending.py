@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import (
+    duck_trim,
     csv_fields, csv_line_is_valid, drop_trailing_cr, java_trim, parse_bigint_digits,
     parse_iso_date, unquote_csv_field,
 )
@@ -132,3 +133,60 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def as_trending_rows(records: DataFrame) -> DataFrame:
     """Parsed records in the column layout of the typed trending log."""
     return records.select("video_id", "trending_date", "category", "views", "country")
+
+
+# Reference SQL (DuckDB dialect) for the three outputs over the raw lines.
+# RE2 has no possessive quantifiers but also never backtracks, so the field
+# pattern is written plainly there.
+_DUCK_FIELD = '(?:"(?:[^"]|"")*"|[^,"][^,]*)?'
+_DUCK_CLASSIFIED = f"""
+WITH base AS (
+  SELECT source_file, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM trend_lines
+), csv AS (
+  SELECT *, regexp_full_match(t, '{_DUCK_FIELD}(?:,{_DUCK_FIELD}){{17}}') AS csv_ok,
+         list_transform(regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: {duck_trim('CASE WHEN starts_with(f, \'"\') THEN replace(substring(f, 2, length(f) - 2), \'""\', \'"\') ELSE f END')}) AS flds,
+         string_split(t, ',') AS toks,
+         string_split(string_split(t, '000Z')[1], ',') AS btoks,
+         string_split(substring(t, instr(t, '000Z') + 4), ',') AS atoks
+  FROM base
+), parsed AS (
+  SELECT *,
+    flds[1] AS c_video, CASE WHEN regexp_full_match(flds[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                             THEN try_strptime(flds[2], '%Y-%m-%d')::DATE END AS c_date,
+    nullif(flds[6], '') AS c_cat,
+    CASE WHEN regexp_full_match(flds[9], '[0-9]+') THEN TRY_CAST(flds[9] AS BIGINT) END AS c_views,
+    flds[18] AS c_country,
+    {duck_trim('toks[1]')} AS r_video,
+    CASE WHEN regexp_full_match({duck_trim('toks[2]')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN try_strptime({duck_trim('toks[2]')}, '%Y-%m-%d')::DATE END AS r_date,
+    CASE WHEN len(btoks) >= 2 THEN nullif({duck_trim('btoks[len(btoks) - 1]')}, '') END AS r_cat,
+    CASE WHEN regexp_full_match({duck_trim('atoks[3]')}, '[0-9]+')
+         THEN TRY_CAST({duck_trim('atoks[3]')} AS BIGINT) END AS r_views,
+    {duck_trim('toks[len(toks)]')} AS r_country
+  FROM csv
+), tagged AS (
+  SELECT *, CASE
+    WHEN csv_ok AND c_date IS NOT NULL AND c_views IS NOT NULL THEN 'csv'
+    WHEN instr(t, '000Z') > 0 AND r_date IS NOT NULL AND len(btoks) >= 2 AND r_views IS NOT NULL
+      THEN 'recovered'
+    ELSE 'rejected' END AS outcome
+  FROM parsed
+)
+"""
+
+TRENDING_CSV_INGEST_SQL = _DUCK_CLASSIFIED + """
+SELECT source_file, line_no, c_video AS video_id, c_date AS trending_date, c_cat AS category,
+       c_views AS views, c_country AS country
+FROM tagged WHERE outcome = 'csv'
+"""
+
+TRENDING_RAGGED_RECOVER_SQL = _DUCK_CLASSIFIED + """
+SELECT source_file, line_no, r_video AS video_id, r_date AS trending_date, r_cat AS category,
+       r_views AS views, r_country AS country
+FROM tagged WHERE outcome = 'recovered'
+"""
+
+MALFORMED_LINE_FILTER_SQL = _DUCK_CLASSIFIED + """
+SELECT source_file, line_no, line FROM tagged WHERE outcome = 'rejected'
+"""
