@@ -172,3 +172,11 @@ SELECT video_id, country, first_date,
 FROM (SELECT video_id, country, min(trending_date) AS first_date FROM ({_KEYS}) GROUP BY ALL)
 QUALIFY count(*) OVER (PARTITION BY video_id) >= 2
 """
+
+DAILY_TRENDING_COUNTS_SQL = f"""
+SELECT trending_date, country, count(*) AS appearances, count(DISTINCT video_id) AS videos
+FROM (SELECT trending_date, {duck_trim('country')} AS country, {duck_trim('video_id')} AS video_id
+      FROM trend_log
+      WHERE epoch_us(ingested_at) - epoch_us(trending_date::TIMESTAMP) <= 72 * 3600e6)
+GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import growth, overlap, trendlog
+from viewlens.operators import growth, overlap, sketches, trendlog
 from viewlens.session import fresh_dir
 from viewlens.sources import trending as lines_reader
 from viewlens.sources.sinks import SnapshotTable, write_text_lines
@@ -214,3 +214,22 @@ def trending_days_per_video(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_propagation_lag(spark: SparkSession, folder: str) -> DataFrame:
     return trendlog.trend_propagation_lag(_log(spark, folder))
+
+
+# ---- approximate ------------------------------------------------------------
+
+def approx_distinct_videos_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_videos_per_category(_log(spark, folder))
+
+
+def approx_category_overlap(spark: SparkSession, folder: str, a: str = COUNTRY_A,
+                            b: str = COUNTRY_B) -> DataFrame:
+    return sketches.approx_category_overlap(_log(spark, folder), a, b)
+
+
+def views_quantiles_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.views_quantiles_per_category(_log(spark, folder))
+
+
+def heavy_hitter_videos(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_videos(_log(spark, folder))

@@ -60,6 +60,11 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(f"{self.root}/v={version:012d}")
 
+    def read_at_most(self, version: int) -> DataFrame | None:
+        """The newest committed snapshot with a number not above ``version``."""
+        older = [v for v in self.versions() if v <= version]
+        return self.read(older[-1]) if older else None
+
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as snapshot ``version`` (replacing a partial one) and commit it."""
         path = f"{self.root}/v={version:012d}"

@@ -190,3 +190,17 @@ FROM tagged WHERE outcome = 'recovered'
 MALFORMED_LINE_FILTER_SQL = _DUCK_CLASSIFIED + """
 SELECT source_file, line_no, line FROM tagged WHERE outcome = 'rejected'
 """
+
+# Records of both readers with the arrival time of their file: what an
+# exactly-once load of every file yields.
+LOADED_RECORDS_SQL = _DUCK_CLASSIFIED + """
+SELECT source_file, line_no,
+       CASE outcome WHEN 'csv' THEN c_video ELSE r_video END AS video_id,
+       CASE outcome WHEN 'csv' THEN c_date ELSE r_date END AS trending_date,
+       CASE outcome WHEN 'csv' THEN c_cat ELSE r_cat END AS category,
+       CASE outcome WHEN 'csv' THEN c_views ELSE r_views END AS views,
+       CASE outcome WHEN 'csv' THEN c_country ELSE r_country END AS country,
+       l.arrived_at
+FROM tagged JOIN trend_lines l USING (source_file, line_no)
+WHERE outcome <> 'rejected'
+"""
