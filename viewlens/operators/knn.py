@@ -133,13 +133,15 @@ def _blocked(test: DataFrame, train: DataFrame, k: int | None, exact: bool,
     if blocks is None:
         blocks = plan_blocks(test.count(), train.count(), spark.sparkContext.defaultParallelism)
     bq, br = blocks
+    # Both sides must carry the block ids with one type (int), or equal keys
+    # hash to different shuffle partitions and the cogroups never meet.
     q = (test.select(F.col("image_id").cast("long"), "features")
-         .withColumn("tb", F.pmod(F.xxhash64("image_id"), F.lit(bq)))
-         .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
+         .withColumn("tb", F.pmod(F.xxhash64("image_id"), F.lit(bq)).cast("int"))
+         .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1)).cast("array<int>"))))
     r = (train.select(F.col("image_id").cast("long").alias("train_id"),
                       F.col("label").cast("int").alias("train_label"), "features")
-         .withColumn("rb", F.pmod(F.xxhash64("train_id"), F.lit(br)))
-         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
+         .withColumn("rb", F.pmod(F.xxhash64("train_id"), F.lit(br)).cast("int"))
+         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<int>"))))
     return (q.groupBy("tb", "rb").cogroup(r.groupBy("tb", "rb"))
             .applyInArrow(_block_search(k, exact), CANDIDATE_SCHEMA))
 
