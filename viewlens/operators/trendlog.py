@@ -142,7 +142,9 @@ FROM (
   SELECT {duck_trim('country')} AS country, {duck_trim('video_id')} AS video_id, trending_date,
          {duck_trim('category')} AS category, views, likes, dislikes, comment_count, ingested_at,
          row_number() OVER (PARTITION BY {duck_trim('country')}, {duck_trim('video_id')}, trending_date
-                            ORDER BY ingested_at DESC, views DESC NULLS LAST) AS rn
+                            ORDER BY ingested_at DESC, views DESC NULLS LAST,
+                                     {duck_trim('category')} DESC NULLS LAST, likes DESC NULLS LAST,
+                                     dislikes DESC NULLS LAST, comment_count DESC NULLS LAST) AS rn
   FROM trend_log)
 WHERE rn = 1
 """
