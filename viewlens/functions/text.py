@@ -17,6 +17,8 @@ PADDING_CHARS = "".join(chr(code) for code in range(0x21))
 _QUOTED = '"(?:[^"]++|"")*+"'
 _UNQUOTED = '[^,"][^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})?"
+# A whole field that is a closed quoted field.
+QUOTED_FIELD = f"^{_QUOTED}\\z"
 
 
 def _lit(value: str) -> Column:

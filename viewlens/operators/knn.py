@@ -131,8 +131,9 @@ def _blocked(test: DataFrame, train: DataFrame, k: int | None, exact: bool,
              blocks: tuple[int, int] | None) -> DataFrame:
     spark = test.sparkSession
     if blocks is None:
-        blocks = plan_blocks(test.count(), train.count(), spark.sparkContext.defaultParallelism)
+        blocks = plan_blocks(test.count(), train.count(), 2 * spark.sparkContext.defaultParallelism)
     bq, br = blocks
+    n_pairs = bq * br
     # Both sides must carry the block ids with one type (int), or equal keys
     # hash to different shuffle partitions and the cogroups never meet.
     q = (test.select(F.col("image_id").cast("long"), "features")
@@ -142,6 +143,11 @@ def _blocked(test: DataFrame, train: DataFrame, k: int | None, exact: bool,
                       F.col("label").cast("int").alias("train_label"), "features")
          .withColumn("rb", F.pmod(F.xxhash64("train_id"), F.lit(br)).cast("int"))
          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<int>"))))
+    # An explicit partition count per block pair keeps adaptive execution
+    # from merging the CPU-heavy pairs into a few tasks; both sides use the
+    # same hash partitioning, so the cogroup adds no further shuffle.
+    q = q.repartition(n_pairs, "tb", "rb")
+    r = r.repartition(n_pairs, "tb", "rb")
     return (q.groupBy("tb", "rb").cogroup(r.groupBy("tb", "rb"))
             .applyInArrow(_block_search(k, exact), CANDIDATE_SCHEMA))
 

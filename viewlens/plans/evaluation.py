@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from viewlens.operators import evaluation as ev
 from viewlens.session import fresh_dir
 from viewlens.sources import predictions
-from viewlens.sources.tables import read_table
+from viewlens.sources.tables import read_spread, read_table
 
 RUN = ["run_id"]
 
 
 def prediction_line_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return predictions.parse_prediction_lines(read_table(spark, folder, "scored_lines"))
+    return predictions.parse_prediction_lines(read_spread(spark, folder, "scored_lines"))
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def saved_prediction_evaluation(spark: SparkSession, folder: str,
     and the metrics table (``output/metrics``).
     """
     output = output or fresh_dir(spark, "saved_prediction_evaluation")
-    lines = read_table(spark, folder, "scored_lines")
+    lines = read_spread(spark, folder, "scored_lines")
     pairs = predictions.parse_prediction_lines(lines).select("run_id", "label", "prediction").checkpoint()
     predictions.unparsed_counts(lines).write.mode("overwrite").parquet(f"{output}/unparsed")
     confusion = ev.confusion_matrix(pairs, RUN).checkpoint()

@@ -79,13 +79,26 @@ def pca_explained_variance(spark: SparkSession, folder: str, d: int = PCA_DIMS)
 
 # ---- kNN -------------------------------------------------------------------
 
+def _checkpointed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Valid test and train images, each computed once and saved to the checkpoint folder.
+
+    The searches read them several times (sizes for block planning, the
+    blocked pairs, the labels); a reliable checkpoint also cuts the lineage,
+    so a lost executor recomputes from the saved rows, not from the scan.
+    """
+    return (valid_split(spark, folder, "test").checkpoint(),
+            valid_split(spark, folder, "train").checkpoint())
+
+
 def knn_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Full (test, train) squared pixel distance table."""
-    return knn.knn_distances(valid_split(spark, folder, "test"), valid_split(spark, folder, "train"))
+    test, train = _checkpointed(spark, folder)
+    return knn.knn_distances(test, train)
 
 
 def knn_neighbours(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return knn.knn_neighbours(valid_split(spark, folder, "test"), valid_split(spark, folder, "train"), k)
+    test, train = _checkpointed(spark, folder)
+    return knn.knn_neighbours(test, train, k)
 
 
 def knn_majority_vote(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
@@ -94,13 +107,13 @@ def knn_majority_vote(spark: SparkSession, folder: str, k: int = K) -> DataFrame
 
 def knn_classify_raw(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """(image_id, label, prediction): exact kNN on raw pixels."""
-    return knn.knn_classify(valid_split(spark, folder, "test"), valid_split(spark, folder, "train"), k)
+    test, train = _checkpointed(spark, folder)
+    return knn.knn_classify(test, train, k)
 
 
 def projected_splits(spark: SparkSession, folder: str, d: int) -> tuple[DataFrame, DataFrame, object]:
     """Valid train and test images projected on d components, checkpointed."""
-    train = valid_split(spark, folder, "train").checkpoint()
-    test = valid_split(spark, folder, "test")
+    test, train = _checkpointed(spark, folder)
     model = features.fit_pca(train, d)
     train_p = features.pca_project(model, train, out="features").checkpoint()
     test_p = features.pca_project(model, test, out="features").checkpoint()
@@ -137,8 +150,8 @@ def prediction_report(spark: SparkSession, folder: str, output: str | None = Non
 
 def knn_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = (1, 3, 5, 7, 9)) -> DataFrame:
     """(k, n, correct, accuracy) for each k, from one neighbour search with the largest k."""
-    test = valid_split(spark, folder, "test")
-    neighbours = knn.knn_neighbours(test, valid_split(spark, folder, "train"), max(ks)).checkpoint()
+    test, train = _checkpointed(spark, folder)
+    neighbours = knn.knn_neighbours(test, train, max(ks)).checkpoint()
     labels = test.select("image_id", "label")
     sweeps = None
     for k in ks:

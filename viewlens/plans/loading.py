@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from viewlens.session import fresh_dir, path_exists, write_marker
 from viewlens.sources import trending as lines_reader
-from viewlens.sources.tables import read_table
+from viewlens.sources.tables import read_spread, read_table
 
 RECORD_SCHEMA = ("source_file string, line_no int, video_id string, trending_date date, "
                  "category string, views bigint, country string, arrived_at timestamp")
@@ -95,7 +95,7 @@ def trending_incremental_load(spark: SparkSession, folder: str, root: str | None
     With ``max_files`` the files go in loads of that many, oldest first.
     """
     root = root or fresh_dir(spark, "trending_incremental_load")
-    lines = read_table(spark, folder, "trend_lines")
+    lines = read_spread(spark, folder, "trend_lines")
     while load_new_files(spark, lines, root, max_files) and max_files is not None:
         pass
     return loaded_records(spark, root)

@@ -9,7 +9,7 @@ from viewlens.operators import growth, overlap, sketches, trendlog
 from viewlens.session import fresh_dir
 from viewlens.sources import trending as lines_reader
 from viewlens.sources.sinks import SnapshotTable, write_text_lines
-from viewlens.sources.tables import read_table
+from viewlens.sources.tables import read_spread, read_table
 
 COUNTRY_A, COUNTRY_B = "GB", "US"
 
@@ -19,7 +19,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "trend_lines")
+    return read_spread(spark, folder, "trend_lines")
 
 
 # ---- raw lines -------------------------------------------------------------

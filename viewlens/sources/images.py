@@ -30,8 +30,8 @@ def pixel_array(prefix: str = "px", n: int = N_PIXELS) -> Column:
 def _reason(label: Column, pixels: Column) -> Column:
     return (F.when(label.isNull(), F.lit("label_null"))
             .when((label < 0) | (label >= N_CLASSES), F.lit("label_range"))
-            .when(F.exists(pixels, lambda p: p.isNull()), F.lit("pixel_null"))
-            .when(F.exists(pixels, lambda p: (p < 0) | (p > MAX_PIXEL)), F.lit("pixel_range")))
+            .when(F.size(F.array_compact(pixels)) < F.size(pixels), F.lit("pixel_null"))
+            .when((F.array_min(pixels) < 0) | (F.array_max(pixels) > MAX_PIXEL), F.lit("pixel_range")))
 
 
 def checked_images(images: DataFrame) -> DataFrame:
@@ -42,8 +42,10 @@ def checked_images(images: DataFrame) -> DataFrame:
     """
     packed = images.select("image_id", F.col("label").cast("int").alias("label"),
                            pixel_array().alias("pixels"))
-    once = packed.dropDuplicates(["image_id"])
-    return once.withColumn("reason", _reason(F.col("label"), F.col("pixels")))
+    # Copies of an image are identical, so checking before the de-duplicating
+    # shuffle gives the same reasons and keeps the work in the scan's tasks.
+    checked = packed.withColumn("reason", _reason(F.col("label"), F.col("pixels")))
+    return checked.dropDuplicates(["image_id"])
 
 
 def valid_images(images: DataFrame, split: str | None = None) -> DataFrame:
@@ -83,7 +85,7 @@ def assemble_features(images: DataFrame) -> DataFrame:
     pixels = F.array(*[F.col(c).cast("double") for c in PIXEL_COLUMNS])
     return (images.select("image_id", F.col("label").cast("int").alias("label"),
                           pixels.alias("features"))
-            .where(~F.exists("features", lambda p: p.isNull())))
+            .where(F.size(F.array_compact("features")) == F.size("features")))
 
 
 def label_distribution(train: DataFrame, test: DataFrame) -> DataFrame:

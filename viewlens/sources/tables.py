@@ -14,3 +14,22 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; Parquet keeps pushdown and pruning."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    CPU-heavy row parsing (regular expressions, wide pixel rows) runs one
+    task per split; a small file with one row group would otherwise parse on
+    one core. Large inputs already have more splits than cores and are left
+    alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """:func:`read_table` followed by :func:`spread`, for tables parsed row by row."""
+    return spread(read_table(spark, folder, name))

@@ -26,8 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import (
-    duck_trim,
-    csv_fields, csv_line_is_valid, drop_trailing_cr, java_trim, parse_bigint_digits,
+    QUOTED_FIELD, csv_fields, drop_trailing_cr, duck_trim, java_trim, parse_bigint_digits,
     parse_iso_date, unquote_csv_field,
 )
 
@@ -46,40 +45,6 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def _csv_parse(text: Column) -> dict[str, Column]:
-    fields = csv_fields(text)
-
-    def field(i: int) -> Column:
-        return java_trim(unquote_csv_field(F.get(fields, i)))
-
-    views_text = field(VIEWS)
-    date_text = field(TRENDING_DATE)
-    return {
-        "ok": csv_line_is_valid(text, N_FIELDS),
-        "video_id": field(VIDEO_ID),
-        "trending_date": parse_iso_date(date_text),
-        "category": _empty_to_null(field(CATEGORY)),
-        "views": parse_bigint_digits(views_text),
-        "country": field(COUNTRY),
-    }
-
-
-def _anchor_parse(text: Column) -> dict[str, Column]:
-    tokens = F.split(text, ",", -1)
-    before = F.split(F.substring_index(text, ANCHOR, 1), ",", -1)
-    after = F.split(text.substr(F.instr(text, ANCHOR) + len(ANCHOR), F.lit(1 << 30)), ",", -1)
-    return {
-        "has_anchor": F.instr(text, ANCHOR) > 0,
-        "video_id": java_trim(F.get(tokens, 0)),
-        "trending_date": parse_iso_date(java_trim(F.get(tokens, 1))),
-        "category": F.when(F.size(before) >= 2,
-                           _empty_to_null(java_trim(F.element_at(before, -2)))),
-        "has_category_slot": F.size(before) >= 2,
-        "views": parse_bigint_digits(java_trim(F.get(after, 2))),
-        "country": java_trim(F.element_at(tokens, -1)),
-    }
-
-
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Tag every raw line with ``outcome`` and the parsed record columns.
 
@@ -87,23 +52,61 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     and an ISO date, ``'recovered'`` for a line the anchor rule repairs, and
     ``'rejected'`` otherwise. Record columns are null for rejected lines.
     Input columns are kept.
+
+    The line is scanned once for its fields; the strict check then works on
+    that array (exactly 18 fields that join back to the line, every field
+    starting with a quote being a closed quoted field), so the expensive
+    regular expression runs once per line. Intermediate columns are separate
+    projections, so Catalyst keeps each computed once.
     """
-    text = drop_trailing_cr(F.col(line_col))
-    staged = lines.withColumn("_text", text)
-    csv = _csv_parse(F.col("_text"))
-    anc = _anchor_parse(F.col("_text"))
-    csv_ok = (csv["ok"] & csv["views"].isNotNull() & csv["trending_date"].isNotNull())
-    anchor_ok = (anc["has_anchor"] & anc["trending_date"].isNotNull()
-                 & anc["has_category_slot"] & anc["views"].isNotNull())
-    outcome = (F.when(csv_ok, F.lit(ACCEPTED))
-               .when(anchor_ok, F.lit(RECOVERED))
+    staged = (lines.withColumn("_text", drop_trailing_cr(F.col(line_col)))
+              .withColumn("_fields", csv_fields(F.col("_text"))))
+    fields = F.col("_fields")
+    well_formed = ((F.size(fields) == N_FIELDS)
+                   & (F.array_join(fields, ",") == F.col("_text"))
+                   & ~F.exists(fields, lambda f: f.startswith('"') & ~f.rlike(QUOTED_FIELD)))
+    staged = staged.withColumn("_csv", F.when(well_formed, F.transform(
+        fields, lambda f: java_trim(unquote_csv_field(f)))))
+
+    def field(i: int) -> Column:
+        return F.get(F.col("_csv"), i)
+
+    csv_views = parse_bigint_digits(field(VIEWS))
+    csv_date = parse_iso_date(field(TRENDING_DATE))
+    staged = (staged.withColumn("_c_views", csv_views).withColumn("_c_date", csv_date)
+              .withColumn("_csv_ok", F.col("_csv").isNotNull() & F.col("_c_views").isNotNull()
+                          & F.col("_c_date").isNotNull()))
+
+    text = F.col("_text")
+    tokens = F.split(text, ",", -1)
+    before = F.split(F.substring_index(text, ANCHOR, 1), ",", -1)
+    after = F.split(text.substr(F.instr(text, ANCHOR) + len(ANCHOR), F.lit(1 << 30)), ",", -1)
+    recover = ~F.col("_csv_ok") & (F.instr(text, ANCHOR) > 0)
+    staged = (staged.withColumn("_tok", F.when(recover, tokens))
+              .withColumn("_before", F.when(recover, before))
+              .withColumn("_after", F.when(recover, after)))
+    r_date = parse_iso_date(java_trim(F.get(F.col("_tok"), 1)))
+    r_views = parse_bigint_digits(java_trim(F.get(F.col("_after"), 2)))
+    staged = (staged.withColumn("_r_date", r_date).withColumn("_r_views", r_views)
+              .withColumn("_r_ok", F.col("_r_date").isNotNull() & F.col("_r_views").isNotNull()
+                          & (F.size(F.col("_before")) >= 2)))
+    outcome = (F.when(F.col("_csv_ok"), F.lit(ACCEPTED))
+               .when(F.col("_r_ok"), F.lit(RECOVERED))
                .otherwise(F.lit(REJECTED)))
     staged = staged.withColumn("outcome", outcome)
     is_csv = F.col("outcome") == ACCEPTED
     is_rec = F.col("outcome") == RECOVERED
-    for name in ("video_id", "trending_date", "category", "views", "country"):
-        staged = staged.withColumn(name, F.when(is_csv, csv[name]).when(is_rec, anc[name]))
-    return staged.drop("_text")
+    values = {
+        "video_id": (field(VIDEO_ID), java_trim(F.get(F.col("_tok"), 0))),
+        "trending_date": (F.col("_c_date"), F.col("_r_date")),
+        "category": (_empty_to_null(field(CATEGORY)),
+                     _empty_to_null(java_trim(F.element_at(F.col("_before"), -2)))),
+        "views": (F.col("_c_views"), F.col("_r_views")),
+        "country": (field(COUNTRY), java_trim(F.element_at(F.col("_tok"), -1))),
+    }
+    for name, (from_csv, from_anchor) in values.items():
+        staged = staged.withColumn(name, F.when(is_csv, from_csv).when(is_rec, from_anchor))
+    return staged.drop(*[c for c in staged.columns if c.startswith("_")])
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
