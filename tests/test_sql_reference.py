@@ -32,6 +32,9 @@ CASES = [
     (trending.trending_days_per_video, trendlog.TRENDING_DAYS_PER_VIDEO_SQL),
     (trending.trend_propagation_lag, trendlog.TREND_PROPAGATION_LAG_SQL),
     (trending.heavy_hitter_videos, sketches.HEAVY_HITTER_VIDEOS_SQL),
+    (trending.overlap_report, trending.OVERLAP_REPORT_SQL),
+    (trending.category_overlap_job, trending.CATEGORY_OVERLAP_JOB_SQL),
+    (trending.view_growth_job, trending.VIEW_GROWTH_JOB_SQL),
     (images.labelled_image_ingest, image_source.LABELLED_IMAGE_INGEST_SQL),
     (images.image_validation_quarantine, image_source.IMAGE_VALIDATION_QUARANTINE_SQL),
     (images.assemble_features, image_source.ASSEMBLE_FEATURES_SQL),

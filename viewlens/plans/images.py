@@ -242,3 +242,9 @@ SELECT k::INT AS k, count(*) AS n, count(*) FILTER (WHERE t.label = pred.predict
 FROM pred JOIN ({_VALID['test']}) t USING (image_id)
 GROUP BY k
 """
+
+
+def approx_knn_classify(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """(image_id, label, prediction) by kNN over an inverted-file cluster index on raw pixels."""
+    test, train = _checkpointed(spark, folder)
+    return knn.approx_knn_classify(test, train, k)

@@ -233,3 +233,25 @@ def views_quantiles_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_hitter_videos(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitter_videos(_log(spark, folder))
+
+
+# Reference SQL (DuckDB) for the report and whole-job queries.
+OVERLAP_REPORT_SQL = f"""
+SELECT category, category || chr(9) || '; total: ' || total || ' ; ' || printf('%.1f', pct) || '% in US' AS line
+FROM ({overlap.CATEGORY_OVERLAP_SQL})
+"""
+
+_RECORDS_AS_LOG = f"WITH trend_log AS ({lines_reader.LOADED_RECORDS_SQL}) "
+
+CATEGORY_OVERLAP_JOB_SQL = _RECORDS_AS_LOG + f"""
+SELECT category, total, shared, pct,
+       category || chr(9) || '; total: ' || total || ' ; ' || printf('%.1f', pct) || '% in US' AS line
+FROM ({overlap.CATEGORY_OVERLAP_SQL})
+"""
+
+VIEW_GROWTH_JOB_SQL = _RECORDS_AS_LOG + f"""
+SELECT row_number() OVER (ORDER BY country DESC, pct DESC, video_id) AS line_no, country, video_id, pct,
+       '(' || country || ',' || video_id || ', ' ||
+       CASE WHEN pct = 'Infinity'::DOUBLE THEN 'Infinity' ELSE printf('%.1f', round(pct, 1)) END || '%)' AS line
+FROM ({growth.GROWTH_THRESHOLD_FILTER_SQL})
+"""
