@@ -29,6 +29,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlens.session import work_root
+
 # Ship this module's task functions by value, so Python workers need only
 # numpy and pyarrow, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -246,6 +248,7 @@ def approx_knn_neighbours(test: DataFrame, train: DataFrame, k: int = 5,
     from pyspark.ml.functions import array_to_vector
 
     spark = test.sparkSession
+    work_root(spark)
     n_train = train.count()
     n_clusters = n_clusters or max(2, int(round(math.sqrt(n_train / 16))))
     n_probe = n_probe or max(3, math.ceil(0.15 * n_clusters))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlens.session import work_root
+
 TABLES = ("trend_log", "trend_lines", "img_train", "img_test", "scored_lines")
 
 
@@ -12,7 +14,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; Parquet keeps pushdown and pruning."""
+    """Read table ``name`` from ``folder``; Parquet keeps pushdown and pruning.
+
+    Also makes sure the session has its shared checkpoint folder, which the
+    jobs use to cut lineage.
+    """
+    work_root(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

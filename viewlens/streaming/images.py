@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators import knn
+from viewlens.session import work_root
 from viewlens.sources import images
 from viewlens.streaming.common import file_stream, read_batches, run_batches, write_batch
 
@@ -27,6 +28,7 @@ def knn_stream_scoring(spark: SparkSession, landing: str, train: DataFrame, out_
     scored by an earlier batch (an anti-join on image_id), so an image
     arriving twice is scored once; a replayed batch rewrites its own folder.
     """
+    work_root(spark)
     train = train.checkpoint()
     scored_root = f"{out_root}/scored"
 
