@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.operators import features, knn
+from viewlens.session import fresh_dir
 from viewlens.sources import images
 from viewlens.sources.tables import read_table
 
@@ -140,11 +141,13 @@ def prediction_lines(scored: DataFrame) -> DataFrame:
 
 def prediction_report(spark: SparkSession, folder: str, output: str | None = None,
                       k: int = K) -> DataFrame:
-    """(image_id, line) for kNN on raw pixels; writes the lines when ``output`` is given."""
-    report = prediction_lines(knn_classify_raw(spark, folder, k))
-    if output is not None:
-        report = report.checkpoint()
-        report.select("line").write.mode("overwrite").text(output)
+    """(image_id, line) for kNN on raw pixels, written as text to ``output``.
+
+    Without ``output`` the lines go to a new folder under the shared work root.
+    """
+    output = output or fresh_dir(spark, "prediction_report")
+    report = prediction_lines(knn_classify_raw(spark, folder, k)).checkpoint()
+    report.select("line").write.mode("overwrite").text(output)
     return report
 
 

@@ -73,12 +73,14 @@ def overlap_report_lines(result: DataFrame, b: str) -> DataFrame:
 
 def overlap_report(spark: SparkSession, folder: str, a: str = COUNTRY_A, b: str = COUNTRY_B,
                    output: str | None = None) -> DataFrame:
-    """(category, line) report of category_overlap; writes the lines when ``output`` is given."""
+    """(category, line) report of category_overlap, written as text to ``output``.
+
+    Without ``output`` the lines go to a new folder under the shared work root.
+    """
+    output = output or fresh_dir(spark, "overlap_report")
     report = overlap_report_lines(overlap.category_overlap(_log(spark, folder), a, b), b)
-    report = report.select("category", "line")
-    if output is not None:
-        report = report.checkpoint()
-        write_text_lines(report, output)
+    report = report.select("category", "line").checkpoint()
+    write_text_lines(report, output)
     return report
 
 
@@ -144,12 +146,14 @@ def top_growth_per_country(spark: SparkSession, folder: str, top: int = 10) -> D
 
 def growth_report(spark: SparkSession, folder: str, output: str | None = None,
                   min_pct: float = growth.GROWTH_THRESHOLD) -> DataFrame:
-    """(line_no, line) bracketed report; writes the lines in order when ``output`` is given."""
+    """(line_no, line) bracketed report, written as text to ``output`` in line order.
+
+    Without ``output`` the lines go to a new folder under the shared work root.
+    """
+    output = output or fresh_dir(spark, "growth_report")
     report = growth.growth_report_lines(_ranking(_log(spark, folder), min_pct))
-    report = report.select("line_no", "line")
-    if output is not None:
-        report = report.checkpoint()
-        write_text_lines(report, output, order_col="line_no")
+    report = report.select("line_no", "line").checkpoint()
+    write_text_lines(report, output, order_col="line_no")
     return report
 
 
@@ -176,11 +180,13 @@ def trend_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trend_log_validate(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Failing rows with their reason; appended to ``quarantine`` when given."""
-    bad = trendlog.trend_log_validate(_log(spark, folder))
-    if quarantine is not None:
-        bad = bad.checkpoint()
-        bad.write.mode("append").parquet(quarantine)
+    """Failing rows with their reason, appended to the ``quarantine`` table.
+
+    Without ``quarantine`` the rows go to a new table under the shared work root.
+    """
+    quarantine = quarantine or fresh_dir(spark, "trend_log_quarantine")
+    bad = trendlog.trend_log_validate(_log(spark, folder)).checkpoint()
+    bad.write.mode("append").parquet(quarantine)
     return bad
 
 
