@@ -9,7 +9,8 @@ from viewlens.operators import growth, overlap, sketches, trendlog
 from viewlens.session import fresh_dir
 from viewlens.sources import trending as lines_reader
 from viewlens.sources.sinks import SnapshotTable, write_text_lines
-from viewlens.sources.tables import read_spread, read_table
+from viewlens.sources.files import read_trending_files
+from viewlens.sources.tables import read_spread, read_table, spread
 
 COUNTRY_A, COUNTRY_B = "GB", "US"
 
@@ -18,7 +19,10 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trend_log")
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def _lines(spark: SparkSession, folder: str, raw_files: str | None = None) -> DataFrame:
+    """Raw line records: the ``trend_lines`` table, or the CSV files under ``raw_files``."""
+    if raw_files is not None:
+        return spread(read_trending_files(spark, raw_files))
     return read_spread(spark, folder, "trend_lines")
 
 
@@ -85,17 +89,20 @@ def overlap_report(spark: SparkSession, folder: str, a: str = COUNTRY_A, b: str
 
 
 def category_overlap_job(spark: SparkSession, folder: str, output: str | None = None,
-                         a: str = COUNTRY_A, b: str = COUNTRY_B) -> DataFrame:
+                         a: str = COUNTRY_A, b: str = COUNTRY_B,
+                         raw_files: str | None = None) -> DataFrame:
     """Raw trending lines to the overlap report, written under ``output``.
 
     Lines are classified once and checkpointed, so the rejected-line count,
     the report and the returned table all read the same parsed rows. The
     report goes to ``output/report`` and the count to ``output/rejected``.
+    With ``raw_files`` the job reads trending CSV files from that folder
+    instead of the line table.
     """
     if a == b:
         raise ValueError("countries A and B must differ")
     output = output or fresh_dir(spark, "category_overlap_job")
-    classified = (lines_reader.classify_lines(_lines(spark, folder))
+    classified = (lines_reader.classify_lines(_lines(spark, folder, raw_files))
                   .select("outcome", "video_id", "category", "country")
                   .checkpoint())
     rejected = classified.where(F.col("outcome") == lines_reader.REJECTED).count()
@@ -158,10 +165,15 @@ def growth_report(spark: SparkSession, folder: str, output: str | None = None,
 
 
 def view_growth_job(spark: SparkSession, folder: str, output: str | None = None,
-                    min_pct: float = growth.GROWTH_THRESHOLD) -> DataFrame:
-    """Raw trending lines to the ranked growth report, written under ``output``."""
+                    min_pct: float = growth.GROWTH_THRESHOLD,
+                    raw_files: str | None = None) -> DataFrame:
+    """Raw trending lines to the ranked growth report, written under ``output``.
+
+    With ``raw_files`` the job reads trending CSV files from that folder
+    instead of the line table.
+    """
     output = output or fresh_dir(spark, "view_growth_job")
-    classified = (lines_reader.classify_lines(_lines(spark, folder))
+    classified = (lines_reader.classify_lines(_lines(spark, folder, raw_files))
                   .select("outcome", "video_id", "trending_date", "views", "country")
                   .checkpoint())
     rejected = classified.where(F.col("outcome") == lines_reader.REJECTED).count()
