@@ -35,6 +35,7 @@ CASES = [
     (trending.overlap_report, trending.OVERLAP_REPORT_SQL),
     (trending.category_overlap_job, trending.CATEGORY_OVERLAP_JOB_SQL),
     (trending.view_growth_job, trending.VIEW_GROWTH_JOB_SQL),
+    (trending.ingest_quality_per_file, trending.INGEST_QUALITY_PER_FILE_SQL),
     (images.labelled_image_ingest, image_source.LABELLED_IMAGE_INGEST_SQL),
     (images.image_validation_quarantine, image_source.IMAGE_VALIDATION_QUARANTINE_SQL),
     (images.assemble_features, image_source.ASSEMBLE_FEATURES_SQL),

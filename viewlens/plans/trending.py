@@ -273,3 +273,28 @@ SELECT row_number() OVER (ORDER BY country DESC, pct DESC, video_id) AS line_no,
        CASE WHEN pct = 'Infinity'::DOUBLE THEN 'Infinity' ELSE printf('%.1f', round(pct, 1)) END || '%)' AS line
 FROM ({growth.GROWTH_THRESHOLD_FILTER_SQL})
 """
+
+
+def ingest_quality_per_file(spark: SparkSession, folder: str, raw_files: str | None = None) -> DataFrame:
+    """Per trending file: lines read, accepted by the CSV reader, recovered, rejected.
+
+    A monitoring view of the ingest: a file whose share of recovered or
+    rejected lines jumps points at a changed export or a broken upload.
+    """
+    tagged = lines_reader.classify_lines(_lines(spark, folder, raw_files))
+    return (tagged.groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count(F.when(F.col("outcome") == lines_reader.ACCEPTED, 1)).alias("n_csv"),
+                 F.count(F.when(F.col("outcome") == lines_reader.RECOVERED, 1)).alias("n_recovered"),
+                 F.count(F.when(F.col("outcome") == lines_reader.REJECTED, 1)).alias("n_rejected"))
+            .withColumn("rejected_share", F.col("n_rejected") / F.col("n_lines")))
+
+
+INGEST_QUALITY_PER_FILE_SQL = lines_reader.LINE_OUTCOMES_SQL + """
+SELECT source_file, count(*) AS n_lines,
+       count(*) FILTER (WHERE outcome = 'csv') AS n_csv,
+       count(*) FILTER (WHERE outcome = 'recovered') AS n_recovered,
+       count(*) FILTER (WHERE outcome = 'rejected') AS n_rejected,
+       count(*) FILTER (WHERE outcome = 'rejected') / count(*) AS rejected_share
+FROM tagged GROUP BY source_file
+"""

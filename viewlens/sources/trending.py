@@ -207,3 +207,6 @@ SELECT source_file, line_no,
 FROM tagged JOIN trend_lines l USING (source_file, line_no)
 WHERE outcome <> 'rejected'
 """
+
+# The outcome of every raw line, as the CTE chain ending in ``tagged``.
+LINE_OUTCOMES_SQL = _DUCK_CLASSIFIED
