@@ -1,5 +1,6 @@
 """Streaming jobs and the incremental load: final results, restarts and replays."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -68,6 +69,12 @@ def test_daily_counts_stream_closes_days_once(spark, scratch):
     closed = trending_stream.closed_days(spark, out).collect()
     keys = [(r.trending_date, r.country) for r in closed]
     assert len(keys) == len(set(keys)) and set(closed) <= set(final)
+    last = _log(spark).agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    day_us, hour_us = 86_400_000_000, 3_600_000_000
+    epoch = dt.date(1970, 1, 1)
+    should_close = {(r.trending_date, r.country) for r in final
+                    if (r.trending_date - epoch).days * day_us + 72 * hour_us < last}
+    assert set(keys) == should_close
 
 
 def test_ingest_stream_and_incremental_load_agree(spark, scratch):

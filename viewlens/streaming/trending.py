@@ -140,7 +140,10 @@ def growth_result(spark: SparkSession, out_root: str,
 
 # ---- daily counts ------------------------------------------------------------
 
-PARTIAL_SCHEMA = "trending_date date, country string, video_id string, n bigint, max_ingested timestamp"
+PARTIAL_SCHEMA = "country string, video_id string, n bigint, trending_date date"
+MARK_SCHEMA = "max_ingested timestamp"
+_HOUR_MICROS = 3_600_000_000
+_DAY_MICROS = 86_400_000_000
 
 
 def _daily_from(partials: DataFrame) -> DataFrame:
@@ -157,13 +160,16 @@ def daily_trending_counts_stream(spark: SparkSession, landing: str, out_root: st
 
     Rows later than ``allowed_hours`` after the start of their day are
     dropped. Each batch appends its per-(day, country, video) counts to a
-    log; a day is closed once the latest ingestion time seen passes the
-    day's start plus ``allowed_hours`` (no on-time row can reach it after
-    that, as rows arrive in ingestion order), and batch ``n`` writes the days
-    it closes to ``closed/batch=n``. The log also answers the whole-stream
-    result, open days included.
+    log partitioned by day, and its latest ingestion time to a one-row mark.
+    A day is closed once the latest ingestion time seen passes the day's
+    start plus ``allowed_hours`` (no on-time row can reach it after that, as
+    rows arrive in ingestion order); batch ``n`` writes the days it closes to
+    ``closed/batch=n``, reading only those days' log partitions, so a batch
+    costs what it closes, not the whole history. The log also answers the
+    whole-stream result, open days included.
     """
     log_root, closed_root = f"{out_root}/partials", f"{out_root}/closed"
+    marks_root = f"{out_root}/marks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.where(~trendlog.is_too_late(F.col("trending_date"), F.col("ingested_at"),
@@ -171,25 +177,42 @@ def daily_trending_counts_stream(spark: SparkSession, landing: str, out_root: st
                 .select("trending_date", java_trim_col("country"), java_trim_col("video_id"),
                         "ingested_at"))
         partial = (rows.groupBy("trending_date", "country", "video_id")
-                   .agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("max_ingested")))
-        write_batch(partial, log_root, batch_id)
+                   .agg(F.count(F.lit(1)).alias("n"))).persist()
+        write_batch(partial, log_root, batch_id, partition_by=["trending_date"])
+        latest = rows.agg(F.max("ingested_at").alias("max_ingested"))
+        write_batch(latest, marks_root, batch_id)
+        partial.unpersist()
+        marks = read_batches(spark, marks_root, MARK_SCHEMA, keep_batch=True)
+        bounds = marks.agg(
+            _last_closed_day(F.max(F.when(F.col("batch") <= batch_id, F.col("max_ingested"))),
+                             allowed_hours).alias("now"),
+            _last_closed_day(F.max(F.when(F.col("batch") < batch_id, F.col("max_ingested"))),
+                             allowed_hours).alias("then")).first()
+        now, then = bounds["now"], bounds["then"]
+        if now is None or (then is not None and now <= then):
+            write_batch(spark.createDataFrame([], DAILY_SCHEMA), closed_root, batch_id)
+            return
         history = read_batches(spark, log_root, PARTIAL_SCHEMA, keep_batch=True)
-        upto_now = history.where(F.col("batch") <= batch_id)
-        before = history.where(F.col("batch") < batch_id)
-        end = F.timestamp_seconds(F.unix_date("trending_date").cast("bigint") * 86400
-                                  + allowed_hours * 3600)
-        now = upto_now.agg(F.max("max_ingested")).first()[0]
-        then = before.agg(F.max("max_ingested")).first()[0]
-        closed = F.lit(False) if now is None else end < F.lit(now)
+        day = F.unix_date("trending_date")
+        wanted = (day <= F.lit(now)) & (F.col("batch") <= batch_id)
         if then is not None:
-            closed = closed & (end >= F.lit(then))
-        newly = _daily_from(upto_now.drop("batch")).where(closed)
-        write_batch(newly, closed_root, batch_id)
+            wanted = wanted & (day > F.lit(then))
+        write_batch(_daily_from(history.where(wanted).drop("batch")), closed_root, batch_id)
 
     stream = file_stream(spark, landing, TREND_LOG_SCHEMA, max_files_per_trigger)
     return run_batches(stream, handle, f"{out_root}/_checkpoint", until_done)
 
 
+def _last_closed_day(moment, allowed_hours: int):
+    """Unix day number of the latest trending day closed at ``moment``.
+
+    Day D is closed once D's start plus ``allowed_hours`` lies before the
+    moment; integer arithmetic on microseconds keeps this free of time zones.
+    """
+    cutoff = F.unix_micros(moment) - F.lit(allowed_hours * _HOUR_MICROS)
+    return (F.ceil(cutoff / F.lit(float(_DAY_MICROS))) - 1).cast("int")
+
+
 def daily_counts_result(spark: SparkSession, out_root: str) -> DataFrame:
     """Whole-stream daily counts, closed and still open days alike."""
     return _daily_from(read_batches(spark, f"{out_root}/partials", PARTIAL_SCHEMA))
