@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.numeric import round_half_up
 from viewlens.functions.text import duck_trim, java_trim
+from viewlens.session import work_root
 
 GROWTH_THRESHOLD = 1000.0
 
@@ -74,16 +75,44 @@ def growth_threshold_filter(growth: DataFrame, min_pct: float = GROWTH_THRESHOLD
     return growth.where(F.col("pct") >= F.lit(float(min_pct))).select("country", "video_id", "pct")
 
 
+def rank_within(df: DataFrame, group: str, order: list, name: str = "rank") -> DataFrame:
+    """1-based row number within ``group`` following ``order``, spread over many tasks.
+
+    A window partitioned by ``group`` alone sorts each group in one task, so
+    a group holding a third of the rows would stall the job. Here the rows
+    are range-partitioned on (group, order) and saved, each partition numbers
+    its own stretch of every group, and a small table of per-partition group
+    sizes supplies the offset of each stretch.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    placed = (df.repartitionByRange(n, F.col(group), *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
+    local = placed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
+    sizes = placed.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid", group,
+        F.coalesce(F.sum("_size").over(Window.partitionBy(group).orderBy("_pid")
+                                       .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_pid", group])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_offset"))
+
+
 def growth_ranking(kept: DataFrame) -> DataFrame:
     """Rank within country by pct descending, ties by video_id; ordered output.
 
-    Rows come out ordered by country descending, then rank. The sort is one
-    range-partitioned ``orderBy`` on (country, pct, video_id), so the order is
-    total and does not depend on input partitioning.
+    Rows come out ordered by country descending, then rank, whatever the
+    input partitioning. Ranks come from :func:`rank_within`, so one country
+    with most of the surging videos does not land in one task.
     """
-    order = Window.partitionBy("country").orderBy(F.col("pct").desc(), F.col("video_id"))
-    return (kept.withColumn("rank", F.row_number().over(order))
-            .orderBy(F.col("country").desc(), F.col("rank"))
+    ranked = rank_within(kept, "country", [F.col("pct").desc(), F.col("video_id")])
+    return (ranked.orderBy(F.col("country").desc(), F.col("rank"))
             .select("country", "video_id", "pct", "rank"))
 
 
