@@ -54,9 +54,12 @@ def test_growth_and_upsert_streams(spark, scratch):
     trending_stream.trending_stream_growth(spark, landing, f"{scratch}/g", 2)
     assert sorted(trending_stream.growth_result(spark, f"{scratch}/g").collect()) == \
         sorted(trending.growth_ranking(spark, data_dir("sf0.001")).collect())
-    trending_stream.trend_log_stream_upsert(spark, landing, f"{scratch}/u", 2)
-    assert_same_rows(trending_stream.upsert_result(spark, f"{scratch}/u").collect(),
-                     duck_rows(data_dir("sf0.001"), trendlog.TREND_LOG_UPSERT_SQL))
+    want = duck_rows(data_dir("sf0.001"), trendlog.TREND_LOG_UPSERT_SQL)
+    trending_stream.trend_log_stream_upsert(spark, landing, f"{scratch}/u", 2, compact_every=2)
+    assert_same_rows(trending_stream.upsert_result(spark, f"{scratch}/u").collect(), want)
+    land(_log(spark).limit(100), ["ingested_at"], landing, 1)    # replayed rows change nothing
+    trending_stream.trend_log_stream_upsert(spark, landing, f"{scratch}/u", 2, compact_every=2)
+    assert_same_rows(trending_stream.upsert_result(spark, f"{scratch}/u").collect(), want)
 
 
 def test_daily_counts_stream_closes_days_once(spark, scratch):

@@ -230,29 +230,54 @@ def java_trim_col(name: str):
 # ---- upsert ----------------------------------------------------------------
 
 def trend_log_stream_upsert(spark: SparkSession, landing: str, table_root: str,
-                            max_files_per_trigger: int | None = None, until_done: bool = True):
-    """Merge each batch into the curated snapshot table by key, latest ingested version winning.
-
-    Batch ``n`` produces snapshot ``n + 1`` from snapshot ``n`` exactly, so
-    replaying a batch after a restart rewrites the same snapshot.
+                            max_files_per_trigger: int | None = None, until_done: bool = True,
+                            compact_every: int = 8):
+    """Merge each batch into the curated table by key, latest ingested version winning.
+
+    The table is a compacted snapshot plus a change log. Batch ``n`` writes
+    only its own latest-per-key rows to ``changes/batch=n`` (cost grows with
+    the batch, not the table); every ``compact_every`` batches the changes
+    are folded into snapshot ``n + 1``, computed from the previous snapshot,
+    so replaying a batch after a restart rewrites the same folders. The
+    latest-per-key reduction is associative and idempotent, so the table
+    read at any time equals merging every batch in order.
     """
-    table = SnapshotTable(spark, table_root)
+    changes = f"{table_root}/changes"
+    snapshots = SnapshotTable(spark, f"{table_root}/compacted")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        base = table.read_at_most(batch_id)
-        incoming = trendlog.curated_rows(batch)
-        merged = incoming if base is None else base.unionByName(incoming)
-        table.commit(trendlog.latest_per_key(merged), batch_id + 1)
+        write_batch(trendlog.latest_per_key(trendlog.curated_rows(batch)), changes, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            merged = _merged_view(spark, table_root, upto_batch=batch_id)
+            snapshots.commit(merged, batch_id + 1)
 
     stream = file_stream(spark, landing, TREND_LOG_SCHEMA, max_files_per_trigger)
     return run_batches(stream, handle, f"{table_root}/_checkpoint", until_done)
 
 
+CURATED_SCHEMA = ("country string, video_id string, trending_date date, category string, "
+                  "views bigint, likes bigint, dislikes bigint, comment_count bigint, "
+                  "ingested_at timestamp")
+
+
+def _merged_view(spark: SparkSession, table_root: str, upto_batch: int | None = None) -> DataFrame:
+    """Latest per key over the newest snapshot and the changes written after it."""
+    snapshots = SnapshotTable(spark, f"{table_root}/compacted")
+    limit = upto_batch if upto_batch is not None else None
+    version = None
+    for v in snapshots.versions():
+        if limit is None or v <= limit:
+            version = v
+    log = read_batches(spark, f"{table_root}/changes", CURATED_SCHEMA, keep_batch=True)
+    newer = log.where(F.col("batch") >= (version or 0))
+    if limit is not None:
+        newer = newer.where(F.col("batch") <= limit)
+    rows = newer.drop("batch")
+    if version is not None:
+        rows = snapshots.read(version).select(*rows.columns).unionByName(rows)
+    return trendlog.latest_per_key(rows)
+
+
 def upsert_result(spark: SparkSession, table_root: str) -> DataFrame:
-    current = SnapshotTable(spark, table_root).read()
-    if current is None:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(trendlog.CURATED_COLUMNS,
-                                       ["string", "string", "date", "string", "bigint", "bigint",
-                                        "bigint", "bigint", "timestamp"])))
-    return current
+    """The curated table as of the latest processed batch."""
+    return _merged_view(spark, table_root)
