@@ -76,3 +76,10 @@ def test_approximate_search_agrees_with_exact(spark):
     acc_a = sum(approx[i] == lab for i, (lab, _) in exact.items()) / len(exact)
     acc_e = sum(p == lab for lab, p in exact.values()) / len(exact)
     assert agree >= 0.95 and acc_a >= acc_e - 0.02
+
+
+def test_approximate_search_on_tiny_training_set(spark):
+    train, test = spark.createDataFrame(TRAIN[:3], SCHEMA), spark.createDataFrame(TEST, SCHEMA)
+    approx = {r.image_id: r.prediction for r in knn.approx_knn_classify(test, train, 2).collect()}
+    exact = {r.image_id: r.prediction for r in knn.knn_classify(test, train, 2, exact=False).collect()}
+    assert approx == exact

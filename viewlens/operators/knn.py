@@ -250,11 +250,15 @@ def approx_knn_neighbours(test: DataFrame, train: DataFrame, k: int = 5,
     spark = test.sparkSession
     work_root(spark)
     n_train = train.count()
+    if n_train == 0:
+        raise ValueError("the training table is empty")
     n_clusters = n_clusters or max(2, int(round(math.sqrt(n_train / 16))))
+    n_clusters = max(1, min(n_clusters, n_train))
     n_probe = n_probe or max(3, math.ceil(0.15 * n_clusters))
     vec = array_to_vector(F.col("features").cast("array<double>"))
     km = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="_v", predictionCol="cluster").fit(
         train.select("features", vec.alias("_v")))
+    # Cluster ids index the centres; k-means may return fewer centres than asked.
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])
     assigned = (km.transform(train.withColumn("_v", vec))
                 .select(F.col("image_id").cast("long").alias("train_id"),
