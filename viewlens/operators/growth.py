@@ -76,7 +76,7 @@ def growth_threshold_filter(growth: DataFrame, min_pct: float = GROWTH_THRESHOLD
 
 
 def rank_within(df: DataFrame, group: str, order: list, name: str = "rank") -> DataFrame:
-    """1-based row number within ``group`` following ``order``, spread over many tasks.
+    """1-based row number (bigint) within ``group`` following ``order``, spread over many tasks.
 
     A window partitioned by ``group`` alone sorts each group in one task, so
     a group holding a third of the rows would stall the job. Here the rows
@@ -100,7 +100,7 @@ def rank_within(df: DataFrame, group: str, order: list, name: str = "rank") -> D
                                        .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     return (local.join(offsets, ["_pid", group])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_pid", "_local", "_offset"))
 
 
@@ -113,7 +113,7 @@ def growth_ranking(kept: DataFrame) -> DataFrame:
     """
     ranked = rank_within(kept, "country", [F.col("pct").desc(), F.col("video_id")])
     return (ranked.orderBy(F.col("country").desc(), F.col("rank"))
-            .select("country", "video_id", "pct", "rank"))
+            .select("country", "video_id", "pct", F.col("rank").cast("int").alias("rank")))
 
 
 def top_growth_per_country(growth: DataFrame, top: int = 10) -> DataFrame:
