@@ -4,10 +4,12 @@ A rank file lists token byte strings, one per line, as base64 and rank. The
 ``tokenizers`` library works on characters, so each byte is mapped to a
 printable character of its own, tokens are spelt in these characters, and
 every way to join two tokens into a third is a merge in rank order. Encoding
-runs over Arrow batches; ids are stored packed as little-endian unsigned
-32-bit integers, the form that training readers map into memory. Decoding
-looks the ids up in the byte table and joins the bytes, so characters that
-were split over several tokens come back whole.
+runs over Arrow batches. Texts are cut into pieces (words, numbers, runs of
+signs), which are encoded separately and repeat a lot, so each distinct piece
+is encoded once. Ids are stored packed as little-endian unsigned 32-bit
+integers, the form that training readers map into memory. Decoding looks the
+ids up in the byte table and joins the bytes, so characters that were split
+over several tokens come back whole.
 """
 
 from __future__ import annotations
@@ -16,17 +18,21 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from viewlens.llm.texts import sliced
 from viewlens.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+# Known pieces that a task keeps; beyond that it starts afresh.
+KNOWN_PIECES = 500_000
 # Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,7 +54,7 @@ def token_bytes(path: str) -> list[bytes]:
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> Tokenizer:
-    """The rank file as a tokenizer that adds no special tokens."""
+    """The rank file as a tokenizer of single pieces, without special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     letters = byte_characters()
     spelt = {token: "".join(letters[b] for b in token) for token in token_bytes(path) if token}
@@ -59,14 +65,18 @@ def load_tokenizer(path: str) -> Tokenizer:
     vocabulary = {spelt[token]: i for i, token in enumerate(token_bytes(path)) if token}
     merges.sort(key=lambda pair: vocabulary[pair[0] + pair[1]])
     tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.Split(Regex(PATTERN), "isolated"),
-        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     return tokenizer
 
 
-def _packed(rows: Iterable) -> pa.Array:
-    return pa.array([np.asarray(row, "<u4").tobytes() for row in rows], pa.binary())
+def _packed(numbers: Iterable[int]) -> bytes:
+    return np.fromiter(numbers, "<u4").tobytes()
+
+
+def _starts(pieces: list[str], known: dict[str, tuple[bytes, list[int]]]) -> bytes:
+    """Position in the text of the first character of each token."""
+    begins = accumulate(map(len, pieces), initial=0)
+    return _packed(begin + start for begin, piece in zip(begins, pieces) for start in known[piece][1])
 
 
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", offsets: bool = False) -> DataFrame:
@@ -81,14 +91,21 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", offsets: bool
     rest = [c for c in kept.columns if c != text]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(ranks)
+        tokenizer, split = load_tokenizer(ranks), regex.compile(PATTERN).findall
+        known: dict[str, tuple[bytes, list[int]]] = {}
         for batch in sliced(batches, "_text"):
-            texts = [t or "" for t in batch.column("_text").to_pylist()]
-            run = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
-            found = run(texts, add_special_tokens=False)
-            columns = [batch.column(c) for c in rest] + [_packed(e.ids for e in found)]
+            texts = [split(text or "") for text in batch.column("_text").to_pylist()]
+            pieces = set(chain.from_iterable(texts))
+            if len(known) > KNOWN_PIECES:
+                known.clear()
+            new = list(pieces - known.keys())
+            for piece, code in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+                known[piece] = _packed(code.ids), [start for start, _ in code.offsets] if offsets else []
+            ids = {piece: known[piece][0] for piece in pieces}
+            columns = [*(batch.column(c) for c in rest),
+                       pa.array([b"".join(map(ids.__getitem__, text)) for text in texts], pa.binary())]
             if offsets:
-                columns.append(_packed([start for start, _ in e.offsets] for e in found))
+                columns.append(pa.array([_starts(text, known) for text in texts], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, [*rest, *added])
 
     schema = kept.select(*rest).schema
