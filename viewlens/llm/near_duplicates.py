@@ -29,11 +29,11 @@ from viewlens.llm.texts import joined, mixed, powers, shingle_hashes, sliced, wo
 from viewlens.session import work_root
 from viewlens.sources.tables import read_table
 
-# At a similarity of 0.8 a link is missed with a probability of 0.0004, at 0.9 of 0.0000001.
-SIDE, WIDTH = 12, 3
+# At a similarity of 0.8 a link is missed with a probability of 0.0015, at 0.9 of 0.000005.
+SIDE, WIDTH = 10, 3
 _HASHES = 2 * SIDE * WIDTH
 _SEEDS = mixed(powers(_HASHES + 1)[1:])
-SKETCH = 64  # minhashes of which two bits are kept to discard dissimilar pairs early
+SKETCH = 60  # minhashes of which two bits are kept to discard dissimilar pairs early
 
 
 def _shingles(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +86,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def table_keys(texts: DataFrame) -> DataFrame:
-    """(key, id): the table keys of texts (id, halves) whose halves both occur elsewhere."""
+    """(id, key, left, right): the table keys of texts (id, halves) of which both halves occur elsewhere."""
     halves = texts.select("id", F.posexplode("halves").alias("slot", "half"))
     shared = (halves.groupBy("slot", "half").agg(F.min("id").alias("least"), F.max("id").alias("most"))
               .where(F.col("least") != F.col("most")).select("slot", "half"))
@@ -94,8 +94,16 @@ def table_keys(texts: DataFrame) -> DataFrame:
            .groupBy("id").agg(F.collect_list(F.struct("slot", "half")).alias("found")))
     left = F.filter("found", lambda h: h["slot"] < SIDE)
     right = F.filter("found", lambda h: h["slot"] >= SIDE)
-    keys = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
-    return own.select("id", F.explode(keys).alias("key"))
+    keys = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.struct(
+        F.xxhash64(a, b).alias("key"), a["slot"].alias("left"), b["slot"].alias("right")))))
+    return own.select("id", F.explode(keys).alias("at")).select("id", "at.*")
+
+
+def _first_meeting(one: Column, two: Column) -> Column:
+    """Whether no earlier left or right half agrees, so that a pair counts in one table only."""
+    same = F.zip_with(one, two, lambda a, b: a == b)
+    earlier = F.slice(same, 1, F.col("left")), F.slice(same, SIDE + 1, F.col("right") - SIDE)
+    return ~F.array_contains(F.concat(*earlier), True)
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
@@ -134,28 +142,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min_by(rest, "id").alias("t"))
     texts = texts.select("digest", "t.*")
     found = table_keys(texts)
-    traits = texts.select("id", F.struct("id", "size", "low", "high").alias("doc"))
-    keys = found.join(traits, "id").select("key", "doc").checkpoint()
-
-    centres = keys.groupBy("key").agg(F.min("doc").alias("centre"), F.max("doc.id").alias("most")).where(
-        F.col("centre.id") != F.col("most"))
-    shared = keys.join(centres.select("key", "centre"), "key")
-    near = (shared.where((F.col("doc.id") != F.col("centre.id")) & _alike("doc", "centre", percent))
-            .select(F.col("doc.id").alias("a"), F.col("centre.id").alias("b")).distinct().checkpoint())
-    members = shared.select(F.col("doc.id").alias("id")).distinct()
+    centres = found.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("most")).where(
+        F.col("centre") != F.col("most")).select("key", "centre")
+    shared = found.join(centres, "key").checkpoint()
+    one = texts.select(F.col("id").alias("a"), F.struct("size", "low", "high", "halves").alias("one"))
+    two = one.select(F.col("a").alias("b"), F.col("one").alias("two"))
+    near = (shared.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b"))
+            .distinct().join(one, "a").join(two, "b").where(_alike("one", "two", percent)).select("a", "b"))
+    members = shared.select("id").distinct()
     sets = shingle_sets(docs.join(members, "id", "left_semi"), words).dropDuplicates(["id"]).checkpoint()
     links = _confirmed(near, sets, percent).checkpoint()
     groups = components(links)
 
-    grouped = (keys.join(groups, F.col("doc.id") == F.col("node"), "left")
-               .select("key", "doc", F.coalesce("component", "doc.id").alias("group")))
-    mixed_keys = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where(
+    grouped = (shared.join(groups, F.col("id") == F.col("node"), "left")
+               .select("key", "left", "right", F.col("id").alias("a"), F.coalesce("component", "id").alias("group")))
+    several = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where(
         F.col("least") != F.col("most")).select("key")
-    open_rows = grouped.join(mixed_keys, "key", "left_semi")
-    left = open_rows.select("key", F.col("doc").alias("one"), F.col("group").alias("one_group"))
-    right = open_rows.select("key", F.col("doc").alias("two"), F.col("group").alias("two_group"))
-    across = (left.join(right, "key").where((F.col("one_group") < F.col("two_group")) & _alike("one", "two", percent))
-              .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
+    apart = grouped.join(several, "key", "left_semi").join(one, "a")
+    others = apart.select("key", F.col("a").alias("b"), F.col("group").alias("other"), F.col("one").alias("two"))
+    across = (apart.join(others, "key").where((F.col("group") < F.col("other")) & _alike("one", "two", percent)
+                                              & _first_meeting(F.col("one.halves"), F.col("two.halves")))
+              .select("a", "b"))
     more = _confirmed(across, sets, percent).checkpoint()
     if not more.isEmpty():
         groups = components(links.union(more))

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Every byte that is no letter; bytes of characters beyond ASCII count as letters.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _RANDOM = np.random.default_rng(20)
@@ -61,12 +63,14 @@ def powers(count: int, base: np.uint64 = _BASE) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first): a 64-bit hash per word; text ``i`` has words ``first[i]:first[i + 1]``.
 
-    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
+    Words are runs of bytes that ``breaks`` does not mark, by default ASCII
+    white space, with A-Z lower-cased.
     """
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -100,3 +104,8 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
             if len(words) else np.zeros(0, np.uint64)
         total += here.astype(np.uint64) * factor
     return mixed(total), begin
+
+
+def hashes_of(words: list[str], breaks: np.ndarray = _SPACE) -> np.ndarray:
+    """The hash that :func:`word_hashes` gives each of ``words``, which must be single words."""
+    return word_hashes(*joined(pa.array(words, pa.string())), breaks)[0]
