@@ -143,8 +143,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     columns are ignored.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    wanted = items.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).alias("text")).where(
+    rows = docs.select(F.col(key).alias("id"), F.lower(F.col(text)).alias("text"))
+    wanted = items.select(F.col(item_key).cast("long").alias("item"), F.lower(F.col(item_text)).alias("text")).where(
         F.col("text").rlike(r"\p{L}")).distinct()
     kinds = rows.schema["id"].dataType.simpleString()
     result = f"id {kinds}, item long, score double, question_overlap double, answer_overlap double"
