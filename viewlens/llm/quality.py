@@ -201,31 +201,33 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return QualityModel(insults, bad, hit, false_alarm, weights, offset)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text",
-                  reject_above: float = 0.5) -> DataFrame:
-    """(key, weak_label, score, kept): probabilities of being bad by detectors and by the scorer.
+def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", reject_above: float = 0.5) -> DataFrame:
+    """``docs`` with ``weak_label``, ``score`` and ``kept``; columns of these names are replaced.
 
-    A text whose ``score`` is above ``reject_above`` is not kept. A null text
-    is judged as an empty one. Other columns are ignored.
+    The first two are probabilities of being bad, by the detectors and by the
+    scorer. A text whose ``score`` is above ``reject_above`` is not kept. A
+    null text is judged as an empty one.
     """
+    added = ("weak_label", "score", "kept")
+    rest = [c for c in docs.columns if c not in added]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in sliced(batches, "text"):
-            measures, distinct = measure(*joined(batch.column("text")), own.insults)
+        for batch in sliced(batches, text):
+            measures, distinct = measure(*joined(batch.column(text)), own.insults)
             total = np.array([own.weights[s].sum() for s in _slots(measures, distinct)]) + own.offset
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(own.bad[_fired(measures)]),
-                 pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))], ["id", "weak_label", "score"])
+            scores = 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(own.bad[_fired(measures)]),
+                                              pa.array(scores), pa.array(scores <= reject_above)], [*rest, *added])
 
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(score, f"id {kind}, weak_label double, score double")
-            .withColumnRenamed("id", key).withColumn("kept", F.col("score") <= reject_above))
+    schema = docs.select(*rest).schema
+    for name, kind in zip(added, ("double", "double", "boolean")):
+        schema = schema.add(name, kind)
+    return docs.select(*rest).mapInArrow(score, schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document; the given labels guide the estimate where they exist."""
+    """(doc_id, weak_label, score, kept) of every document; known labels guide the estimate."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_quality(docs, learn_quality(docs, read_table(spark, folder, "labels")))
+    return score_quality(docs, learn_quality(docs, read_table(spark, folder, "labels"))).drop("text")

@@ -20,8 +20,8 @@ NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _RANDOM = np.random.default_rng(20)
-_BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str,
@@ -56,7 +56,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def powers(count: int, base: np.uint64 = _BASE) -> np.ndarray:
+def powers(count: int, base: np.uint64 = BASE) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64."""
     steps = np.full(max(count, 1), base, np.uint64)
     steps[0] = 1
@@ -82,7 +82,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     number = np.cumsum(begins) - 1
     within = np.arange(len(data)) - starts[np.maximum(number, 0)]
     within[~inside] = 0
-    codes = _BYTE_CODES[_LOWER[data]] * powers(int(within.max()) + 1)[within]
+    codes = BYTE_CODES[_LOWER[data]] * powers(int(within.max()) + 1)[within]
     codes[~inside] = 0
     return mixed(np.add.reduceat(codes, starts)), first
 
