@@ -60,3 +60,15 @@ def test_knn_pca_accuracy(spark):
     scored = images.knn_classify(spark, data_dir("sf0.01"))
     acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc >= 0.9
+
+
+def test_partial_sums_of_many_tasks_are_added_in_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from viewlens.operators.features import FAN_IN, add_partials
+
+    parts = FAN_IN ** 2 + 5
+    rows = spark.range(parts).select(F.col("id").alias("part"), F.lit(1).cast("long").alias("n"),
+                                     F.array(F.col("id").cast("double")).alias("s"), F.array(F.lit(2.0)).alias("g"))
+    total = add_partials(rows).collect()
+    assert [(r.n, r.s, r.g) for r in total] == [(parts, [parts * (parts - 1) / 2], [2.0 * parts])]

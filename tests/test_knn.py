@@ -83,3 +83,11 @@ def test_approximate_search_on_tiny_training_set(spark):
     approx = {r.image_id: r.prediction for r in knn.approx_knn_classify(test, train, 2).collect()}
     exact = {r.image_id: r.prediction for r in knn.knn_classify(test, train, 2, exact=False).collect()}
     assert approx == exact
+
+
+def test_blocks_copy_few_rows_and_fill_the_cluster():
+    from viewlens.operators.knn import plan_blocks
+
+    bq, br = plan_blocks(10_000, 60_000, 20_000)
+    assert bq * br >= 20_000 and 10_000 * br + 60_000 * bq < 7_100_000
+    assert plan_blocks(1, 1, 64) == (1, 1)

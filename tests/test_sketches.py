@@ -57,3 +57,24 @@ def test_heavy_hitters_bounds(spark):
             assert key not in got
         if key in got:
             assert r.n <= got[key][0] <= r.n + 0.001 * totals[r.country]
+
+
+def test_overlap_error_does_not_grow_with_the_other_country(spark):
+    from pyspark.sql import functions as F
+
+    from viewlens.operators.sketches import approx_category_overlap
+
+    for salt in ("x", "y"):
+        rows = (spark.range(20_000).select(F.lit("GB").alias("country"), "id")
+                .union(spark.range(10_000, 1_010_000).select(F.lit("US").alias("country"), "id"))
+                .select("country", F.lit("Music").alias("category"), F.concat(F.lit(salt), "id").alias("video_id")))
+        row = approx_category_overlap(rows, "GB", "US").first()
+        assert abs(row.shared - 10_000) < 1000 and abs(row.total - 20_000) < 1000
+
+
+def test_blank_ids_count(spark):
+    from viewlens.operators.sketches import approx_distinct_videos_per_category
+
+    rows = spark.createDataFrame([("GB", "Music", ""), ("GB", "Music", "a"), ("US", "Music", " ")],
+                                 "country string, category string, video_id string")
+    assert {r.country: r.n_videos_approx for r in approx_distinct_videos_per_category(rows).collect()} == {"GB": 2, "US": 1}

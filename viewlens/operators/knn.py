@@ -113,20 +113,22 @@ def plan_blocks(n_test: int, n_train: int, parallelism: int,
                 train_block_rows: int = TRAIN_BLOCK_ROWS) -> tuple[int, int]:
     """Block counts (test, train): blocks fit the row limits, pairs fill the cluster.
 
-    Splitting one side further copies the other side once more, so extra
-    parallelism splits the larger side and replicates the smaller one.
+    Each test row is copied once per training block and each training row once
+    per test block. For a given number of pairs the copies are fewest when
+    the blocks of both sides have about the same number of rows.
     """
-    bq = max(1, math.ceil(n_test / test_block_rows))
-    br = max(1, math.ceil(n_train / train_block_rows))
-    while bq * br < parallelism:
-        grow_train = n_train >= n_test
-        if grow_train and br < max(1, n_train):
-            br += 1
-        elif bq < max(1, n_test):
-            bq += 1
-        else:
-            break
-    return bq, br
+    least_q = max(1, math.ceil(n_test / test_block_rows))
+    least_r = max(1, math.ceil(n_train / train_block_rows))
+    pairs = max(parallelism, least_q * least_r)
+    best = math.sqrt(pairs * max(n_train, 1) / max(n_test, 1))
+
+    def layout(br: int) -> tuple[int, int]:
+        br = max(least_r, min(br, math.ceil(pairs / least_q), max(n_train, 1)))
+        return max(least_q, min(math.ceil(pairs / br), max(n_test, 1))), br
+
+    # Rounding matters for few pairs: try the whole numbers around the optimum.
+    tried = {layout(max(1, round(best * share))) for share in (0.5, 0.7, 0.8, 0.9, 1, 1.1, 1.25, 1.5, 2)}
+    return min(tried, key=lambda blocks: (n_test * blocks[1] + n_train * blocks[0], blocks))
 
 
 def _blocked(test: DataFrame, train: DataFrame, k: int | None, exact: bool,
@@ -145,12 +147,12 @@ def _blocked(test: DataFrame, train: DataFrame, k: int | None, exact: bool,
                       F.col("label").cast("int").alias("train_label"), "features")
          .withColumn("rb", F.pmod(F.xxhash64("train_id"), F.lit(br)).cast("int"))
          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<int>"))))
-    # An explicit partition count per block pair keeps adaptive execution
-    # from merging the CPU-heavy pairs into a few tasks; both sides use the
-    # same hash partitioning, so the cogroup adds no further shuffle.
-    q = q.repartition(n_pairs, "tb", "rb")
-    r = r.repartition(n_pairs, "tb", "rb")
-    return (q.groupBy("tb", "rb").cogroup(r.groupBy("tb", "rb"))
+    # Pairs are numbered and placed by number, so every task gets one of these
+    # CPU-heavy pairs, and the cogroup adds no further shuffle.
+    pair = (F.col("tb") * br + F.col("rb")).cast("int")
+    q = q.withColumn("pair", pair).repartitionById(n_pairs, "pair")
+    r = r.withColumn("pair", pair).repartitionById(n_pairs, "pair")
+    return (q.groupBy("pair").cogroup(r.groupBy("pair"))
             .applyInArrow(_block_search(k, exact), CANDIDATE_SCHEMA))
 
 

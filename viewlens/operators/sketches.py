@@ -23,33 +23,45 @@ from viewlens.operators.overlap import overlap_pct, trimmed_keys
 THETA_LG_K = 12
 KLL_K = 400
 HEAVY_SHARE = 0.01
+SAMPLE_VIDEOS = 8192
+
+
+def _sketched():
+    """Theta sketches skip empty strings, so ids get a constant character in front."""
+    return F.concat(F.lit("v"), F.col("video_id"))
 
 
 def approx_distinct_videos_per_category(trending: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
     """(category, country, n_videos_approx) from one theta sketch per group."""
     keys = trimmed_keys(trending).where(F.col("category").isNotNull())
     return (keys.groupBy("category", "country")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("video_id", lg_k)).alias("n_videos_approx")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(_sketched(), lg_k)).alias("n_videos_approx")))
 
 
 def approx_category_overlap(trending: DataFrame, a: str, b: str, lg_k: int = THETA_LG_K) -> DataFrame:
-    """(category, total, shared, pct) estimated from per-country theta sketches.
+    """(category, total, shared, pct): total from a theta sketch, shared from a sample of ids.
 
-    One sketch per (category, country) is built with partial merging; the
-    shared count is the estimate of the sketches' intersection, capped at
-    the estimated total.
+    Per category, ids are kept whose hash lies below a threshold that leaves
+    about ``SAMPLE_VIDEOS`` of country A's videos. Both countries use the same
+    threshold, and the overlap is counted exactly in the sample. Its error
+    depends on A's videos only, however many B has.
     """
     if a == b:
         raise ValueError("countries A and B must differ")
     keys = (trimmed_keys(trending)
             .where(F.col("category").isNotNull() & F.col("country").isin(a, b)))
-    sketches = keys.groupBy("category").agg(
-        F.theta_sketch_agg(F.when(F.col("country") == a, F.col("video_id")), lg_k).alias("sa"),
-        F.theta_sketch_agg(F.when(F.col("country") == b, F.col("video_id")), lg_k).alias("sb"))
-    total = F.theta_sketch_estimate("sa")
-    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("sa", "sb")), total)
-    return (sketches.select("category", total.cast("bigint").alias("total"),
-                            shared.cast("bigint").alias("shared"))
+    of_a = F.when(F.col("country") == a, _sketched())
+    totals = (keys.groupBy("category")
+              .agg(F.theta_sketch_estimate(F.theta_sketch_agg(of_a, lg_k)).alias("total"))
+              .withColumn("share", F.lit(float(SAMPLE_VIDEOS)) / F.greatest("total", F.lit(1))))
+    place = F.shiftrightunsigned(F.xxhash64("video_id"), 33) / F.lit(2.0 ** 31)
+    sample = (keys.join(totals, "category").where(place < F.col("share"))
+              .groupBy("category", "video_id")
+              .agg(F.bool_or(F.col("country") == a).alias("in_a"), F.bool_or(F.col("country") == b).alias("in_b"))
+              .groupBy("category").agg(F.count_if("in_a").alias("seen"), F.count_if(F.expr("in_a and in_b")).alias("both")))
+    shared = F.coalesce(F.round(F.col("both") * F.col("total") / F.nullif("seen", F.lit(0))), F.lit(0)).cast("bigint")
+    return (totals.join(sample, "category", "left")
+            .select("category", F.col("total").cast("bigint").alias("total"), shared.alias("shared"))
             .withColumn("pct", overlap_pct(F.col("total"), F.col("shared"))))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from viewlens.sources.images import N_PIXELS
 
@@ -49,16 +49,10 @@ def labelled_csv_schema(n_features: int = N_PIXELS) -> StructType:
 def read_labelled_csv(spark: SparkSession, path: str, n_features: int = N_PIXELS) -> DataFrame:
     """Headerless labelled CSV as (image_id, label, px0..), ids fixed once.
 
-    The files carry no id, so one is derived from the file and the row's
-    position in it (file name hash in the high bits, row number in the low
-    bits) and the table is checkpointed, so every later use sees the same ids.
+    The files carry no id, so each row gets one that is unique in the table,
+    and the table is checkpointed, so every later use sees the same ids.
     """
     rows = (spark.read.schema(labelled_csv_schema(n_features)).option("header", "false")
-            .option("mode", "PERMISSIVE").csv(path)
-            .withColumn("_file", F.col("_metadata.file_path")))
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    with_id = numbered.withColumn(
-        "image_id",
-        (F.pmod(F.xxhash64("_file"), F.lit(1 << 20)).cast(LongType()) * F.lit(1 << 40)
-         + F.col("_row")))
-    return with_id.select("image_id", "label", *[f"px{i}" for i in range(n_features)]).checkpoint()
+            .option("mode", "PERMISSIVE").csv(path))
+    return rows.select(F.monotonically_increasing_id().alias("image_id"), "label",
+                       *[f"px{i}" for i in range(n_features)]).checkpoint()

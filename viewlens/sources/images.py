@@ -23,8 +23,11 @@ MAX_PIXEL = 255
 
 
 def pixel_array(prefix: str = "px", n: int = N_PIXELS) -> Column:
-    """The pixel columns packed in order into one array<int>."""
-    return F.array(*[F.col(f"{prefix}{i}").cast("int") for i in range(n)])
+    """The pixel columns packed in order into one array<int>.
+
+    One SQL expression, as 784 separate column calls take seconds to build.
+    """
+    return F.expr(f"array({', '.join(f'cast({prefix}{i} as int)' for i in range(n))})")
 
 
 def _reason(label: Column, pixels: Column) -> Column:
@@ -82,7 +85,7 @@ def assemble_features(images: DataFrame) -> DataFrame:
 
     Repeated rows stay repeated and labels pass through as stored.
     """
-    pixels = F.array(*[F.col(c).cast("double") for c in PIXEL_COLUMNS])
+    pixels = F.expr(f"array({', '.join(f'cast({c} as double)' for c in PIXEL_COLUMNS)})")
     return (images.select("image_id", F.col("label").cast("int").alias("label"),
                           pixels.alias("features"))
             .where(F.size(F.array_compact("features")) == F.size("features")))
