@@ -32,7 +32,7 @@ from viewlens.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Known pieces that a task keeps; beyond that it starts afresh.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 200_000
 # Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -9,9 +9,10 @@ that shares no left half or no right half with another one needs no keys.
 
 Links are confirmed on the full shingle sets. Exact copies are merged first.
 Then each document of a table bucket is compared with the bucket's least one,
-which joins a large group of copies without pairing its members. Only
-documents of one bucket that are still in different groups are then compared
-with each other.
+which joins a large group of copies without pairing its members. Documents
+that stay apart although they resemble a common third one are then compared in
+place, so that only links come out. What remains are pairs that share a bucket
+and nothing else.
 """
 
 from __future__ import annotations
@@ -116,13 +117,22 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return sizes & (differ <= most)
 
 
+def _linked(x: str, y: str, percent: int) -> Column:
+    """Whether two full shingle sets reach the similarity."""
+    return F.size(F.array_intersect(x, y)) * (100 + percent) >= (F.size(x) + F.size(y)) * percent
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    """The pairs (a, b) that are links."""
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .withColumn("common", F.size(F.array_intersect("x", "y"))))
-    union = F.size("x") + F.size("y") - F.col("common")
-    return both.where(F.col("common") * 100 >= union * percent).select("a", "b")
+            .where(_linked("x", "y", percent)).select("a", "b"))
+
+
+def _several(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of the ``key`` values that hold more than one ``group``."""
+    ends = rows.groupBy(key).agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    return rows.join(ends.where(F.col("least") != F.col("most")).select(key), key, "left_semi")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -148,22 +158,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     one = texts.select(F.col("id").alias("a"), F.struct("size", "low", "high", "halves").alias("one"))
     two = one.select(F.col("a").alias("b"), F.col("one").alias("two"))
     near = (shared.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b"))
-            .distinct().join(one, "a").join(two, "b").where(_alike("one", "two", percent)).select("a", "b"))
+            .distinct().join(one, "a").join(two, "b").where(_alike("one", "two", percent)).select("a", "b").checkpoint())
     members = shared.select("id").distinct()
     sets = shingle_sets(docs.join(members, "id", "left_semi"), words).dropDuplicates(["id"]).checkpoint()
     links = _confirmed(near, sets, percent).checkpoint()
     groups = components(links)
 
-    grouped = (shared.join(groups, F.col("id") == F.col("node"), "left")
-               .select("key", "left", "right", F.col("id").alias("a"), F.coalesce("component", "id").alias("group")))
-    several = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where(
-        F.col("least") != F.col("most")).select("key")
-    apart = grouped.join(several, "key", "left_semi").join(one, "a")
-    others = apart.select("key", F.col("a").alias("b"), F.col("group").alias("other"), F.col("one").alias("two"))
-    across = (apart.join(others, "key").where((F.col("group") < F.col("other")) & _alike("one", "two", percent)
+    # Where a document stands: its group by links, and its wider family by resemblance.
+    family = components(near).select("node", F.col("component").alias("family"))
+    places = (members.join(groups, F.col("id") == F.col("node"), "left").drop("node")
+              .join(family, F.col("id") == F.col("node"), "left")
+              .select(F.col("id").alias("a"), F.coalesce("component", "id").alias("group"),
+                      F.coalesce("family", "id").alias("family")).join(one, "a").checkpoint())
+
+    relatives = (_several(places.withColumn("one", F.col("one").dropFields("halves")), "family")
+                 .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"))
+    others = relatives.select("family", F.col("a").alias("b"), F.col("group").alias("other"),
+                              F.col("one").alias("two"), F.col("x").alias("y"))
+    inside = (relatives.join(others, (relatives["family"] == others["family"]) & (F.col("group") < F.col("other"))
+                             & _alike("one", "two", percent) & _linked("x", "y", percent)).select("a", "b"))
+
+    apart = _several(shared.select("key", "left", "right", F.col("id").alias("a")).join(
+        places.select("a", "group", "family"), "a"), "key").join(one, "a")
+    others = apart.select("key", F.col("a").alias("b"), F.col("family").alias("other"), F.col("one").alias("two"))
+    across = (apart.join(others, "key").where((F.col("family") < F.col("other")) & _alike("one", "two", percent)
                                               & _first_meeting(F.col("one.halves"), F.col("two.halves")))
               .select("a", "b"))
-    more = _confirmed(across, sets, percent).checkpoint()
+    more = inside.union(_confirmed(across, sets, percent)).checkpoint()
     if not more.isEmpty():
         groups = components(links.union(more))
 

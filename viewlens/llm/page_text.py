@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from viewlens.llm.texts import sliced
 from viewlens.llm.url_rules import url_host
+from viewlens.session import work_root
 from viewlens.sources.tables import read_table
 
 SECTIONS = {"html", "body", "main", "article", "section", "div", "nav", "aside", "header", "footer", "form"}
@@ -37,6 +38,8 @@ CHROME_TAGS = {"nav", "aside", "footer", "form"}
 CHROME_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                 "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                 "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
+# Hosts whose templates are sent to all executors, about 100 bytes each; more are joined by a shuffle.
+BROADCAST_HOSTS = 100_000
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|iframe|svg|select|textarea|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
@@ -161,7 +164,11 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["key", "url", "text", "n_chars"])
 
-    return (rows.join(deduce_templates(rows), "host", "left").select("key", "url", "page", "role")
+    work_root(pages.sparkSession)
+    templates = deduce_templates(rows).checkpoint()
+    if templates.count() <= BROADCAST_HOSTS:
+        templates = F.broadcast(templates)
+    return (rows.join(templates, "host", "left").select("key", "url", "page", "role")
             .mapInArrow(extract, f"key {kind}, url string, text string, n_chars long")
             .withColumnsRenamed({"key": key, "url": url}))
 

@@ -31,7 +31,7 @@ from viewlens.session import work_root
 from viewlens.sources.tables import read_table
 
 GROUP_ROWS = 4096
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _POSITION = np.uint64((1 << 28) - 1)
 
 
