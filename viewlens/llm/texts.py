@@ -38,6 +38,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str,
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 yield batch.slice(start, end - start)
+    # Python workers are reused; what this task's batches took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
