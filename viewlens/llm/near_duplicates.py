@@ -10,9 +10,10 @@ that shares no left half or no right half with another one needs no keys.
 Links are confirmed on the full shingle sets. Exact copies are merged first.
 Then each document of a table bucket is compared with the bucket's least one,
 which joins a large group of copies without pairing its members. Documents
-that stay apart although they resemble a common third one are then compared in
-place, so that only links come out. What remains are pairs that share a bucket
-and nothing else.
+that stay apart although they resemble a common third one form a family. It is
+cut into blocks of bounded size, and a matrix product counts what the sets of
+two blocks have in common, so that only links come out. What remains are pairs
+that share a bucket and nothing else.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ SIDE, WIDTH = 10, 3
 _HASHES = 2 * SIDE * WIDTH
 _SEEDS = mixed(powers(_HASHES + 1)[1:])
 SKETCH = 60  # minhashes of which two bits are kept to discard dissimilar pairs early
+# A block holds shingles up to this number, each document counting for at least DOCUMENT_WEIGHT.
+BLOCK_WEIGHT, DOCUMENT_WEIGHT = 1 << 21, 1 << 12
+COLUMNS = 4096  # shingles in one matrix product
 
 
 def _shingles(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +91,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def table_keys(texts: DataFrame) -> DataFrame:
-    """(id, key, left, right): the table keys of texts (id, halves) of which both halves occur elsewhere."""
+    """(id, key): the table keys of texts (id, halves) of which both halves occur elsewhere."""
     halves = texts.select("id", F.posexplode("halves").alias("slot", "half"))
     shared = (halves.groupBy("slot", "half").agg(F.min("id").alias("least"), F.max("id").alias("most"))
               .where(F.col("least") != F.col("most")).select("slot", "half"))
@@ -95,16 +99,8 @@ def table_keys(texts: DataFrame) -> DataFrame:
            .groupBy("id").agg(F.collect_list(F.struct("slot", "half")).alias("found")))
     left = F.filter("found", lambda h: h["slot"] < SIDE)
     right = F.filter("found", lambda h: h["slot"] >= SIDE)
-    keys = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.struct(
-        F.xxhash64(a, b).alias("key"), a["slot"].alias("left"), b["slot"].alias("right")))))
-    return own.select("id", F.explode(keys).alias("at")).select("id", "at.*")
-
-
-def _first_meeting(one: Column, two: Column) -> Column:
-    """Whether no earlier left or right half agrees, so that a pair counts in one table only."""
-    same = F.zip_with(one, two, lambda a, b: a == b)
-    earlier = F.slice(same, 1, F.col("left")), F.slice(same, SIDE + 1, F.col("right") - SIDE)
-    return ~F.array_contains(F.concat(*earlier), True)
+    keys = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
+    return own.select("id", F.explode(keys).alias("key"))
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
@@ -129,6 +125,84 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_linked("x", "y", percent)).select("a", "b"))
 
 
+def _common(one: pa.ListArray, two: pa.ListArray) -> np.ndarray:
+    """How many shingles each set of ``one`` has in common with each of ``two``."""
+    shared = np.intersect1d(one.flatten().to_numpy(), two.flatten().to_numpy())
+    sides = []
+    for sets in one, two:
+        values, rows = sets.flatten().to_numpy(), np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+        kept = np.isin(values, shared)
+        columns = np.searchsorted(shared, values[kept])
+        order = np.argsort(columns)
+        sides.append((rows[kept][order], columns[order], len(sets)))
+    total = np.zeros((len(one), len(two)), np.float32)
+    for start in range(0, len(shared), COLUMNS):
+        parts = []
+        for rows, columns, count in sides:
+            a, b = np.searchsorted(columns, [start, start + COLUMNS])
+            part = np.zeros((count, COLUMNS), np.float32)
+            part[rows[a:b], columns[a:b] - start] = 1
+            parts.append(part)
+        total += parts[0] @ parts[1].T
+    return total.astype(np.int64)
+
+
+def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Cells of a link matrix that connect all rows and columns which its cells connect."""
+    pairs, rows, columns = [], linked.any(axis=1), linked.any(axis=0)
+    for start in np.flatnonzero(rows):
+        waiting = [start] if rows[start] else []
+        rows[start] = False
+        while waiting:
+            row = waiting.pop()
+            for column in np.flatnonzero(linked[row] & columns):
+                columns[column] = False
+                more = np.flatnonzero(linked[:, column] & rows)
+                rows[more] = False
+                waiting.extend(more)
+                pairs += [(row, column), *((r, column) for r in more)]
+    return pairs
+
+
+def _family_links(relatives: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the groups of each family of ``relatives`` (family, group, a, size, shingles).
+
+    Documents outside a family's main group meet all of the family, block by
+    block. Of the links between two blocks enough come out to connect what
+    all of them connect.
+    """
+    weights = (relatives.groupBy("family", "group").agg(F.sum(F.col("size") + DOCUMENT_WEIGHT).alias("weight"))
+               .groupBy("family").agg(F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("weight"))
+               .where(F.col("weight") > F.col("main.weight")))
+    blocks = weights.select("family", F.col("main.group").alias("main"),
+                            F.ceil(F.col("weight") / BLOCK_WEIGHT).cast("int").alias("columns"),
+                            F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_WEIGHT).cast("int").alias("rows"))
+
+    def places(count: str, own: str, left: bool) -> Column:
+        mine = F.pmod(F.xxhash64("a"), own).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda other: F.struct(
+            (mine if left else other).alias("row"), (other if left else mine).alias("column"), F.lit(left).alias("left")))
+
+    outside = F.when(F.col("group") != F.col("main"), places("columns", "rows", True)).otherwise(F.array())
+    placed = (relatives.join(blocks, "family")
+              .select("family", "group", "a", "shingles", F.explode(F.concat(outside, places("rows", "columns", False)))
+                      .alias("at")).select("family", "group", "a", "shingles", "at.*"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        groups = block["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        left = block["left"].to_numpy()
+        one, two = np.flatnonzero(left), np.flatnonzero(~left)
+        sets = block["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        linked = (_common(sets.take(pa.array(one)), sets.take(pa.array(two))) * (100 + percent)
+                  >= (sizes[one][:, None] + sizes[two]) * percent) & (groups[one][:, None] != groups[two])
+        pairs = np.array(_spanning(linked), np.int64).reshape(-1, 2)
+        return pa.table({"a": block["a"].take(pa.array(one[pairs[:, 0]])), "b": block["a"].take(pa.array(two[pairs[:, 1]]))})
+
+    kind = relatives.schema["a"].dataType.simpleString()
+    return placed.groupBy("family", "row", "column").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def _several(rows: DataFrame, key: str) -> DataFrame:
     """Rows of the ``key`` values that hold more than one ``group``."""
     ends = rows.groupBy(key).agg(F.min("group").alias("least"), F.max("group").alias("most"))
@@ -155,7 +229,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     centres = found.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("most")).where(
         F.col("centre") != F.col("most")).select("key", "centre")
     shared = found.join(centres, "key").checkpoint()
-    one = texts.select(F.col("id").alias("a"), F.struct("size", "low", "high", "halves").alias("one"))
+    one = texts.select(F.col("id").alias("a"), F.struct("size", "low", "high").alias("one"))
     two = one.select(F.col("a").alias("b"), F.col("one").alias("two"))
     near = (shared.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b"))
             .distinct().join(one, "a").join(two, "b").where(_alike("one", "two", percent)).select("a", "b").checkpoint())
@@ -171,19 +245,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .select(F.col("id").alias("a"), F.coalesce("component", "id").alias("group"),
                       F.coalesce("family", "id").alias("family")).join(one, "a").checkpoint())
 
-    relatives = (_several(places.withColumn("one", F.col("one").dropFields("halves")), "family")
-                 .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"))
-    others = relatives.select("family", F.col("a").alias("b"), F.col("group").alias("other"),
-                              F.col("one").alias("two"), F.col("x").alias("y"))
-    inside = (relatives.join(others, (relatives["family"] == others["family"]) & (F.col("group") < F.col("other"))
-                             & _alike("one", "two", percent) & _linked("x", "y", percent)).select("a", "b"))
+    relatives = (_several(places.select("family", "group", "a", "one.size"), "family")
+                 .join(sets.select(F.col("id").alias("a"), "shingles"), "a"))
+    inside = _family_links(relatives, percent)
 
-    apart = _several(shared.select("key", "left", "right", F.col("id").alias("a")).join(
+    apart = _several(shared.select("key", F.col("id").alias("a")).join(
         places.select("a", "group", "family"), "a"), "key").join(one, "a")
     others = apart.select("key", F.col("a").alias("b"), F.col("family").alias("other"), F.col("one").alias("two"))
-    across = (apart.join(others, "key").where((F.col("family") < F.col("other")) & _alike("one", "two", percent)
-                                              & _first_meeting(F.col("one.halves"), F.col("two.halves")))
-              .select("a", "b"))
+    across = (apart.join(others, "key").where((F.col("family") < F.col("other")) & _alike("one", "two", percent))
+              .select("a", "b").distinct())
     more = inside.union(_confirmed(across, sets, percent)).checkpoint()
     if not more.isEmpty():
         groups = components(links.union(more))
