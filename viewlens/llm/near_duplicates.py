@@ -10,7 +10,7 @@ that shares no left half or no right half with another one needs no keys.
 Links are confirmed on the full shingle sets. Exact copies are merged first.
 Then each document of a table bucket is compared with the bucket's least one,
 which joins a large group of copies without pairing its members. Documents
-that stay apart although they resemble a common third one form a family. It is
+that stay apart although they resemble a common other one form a family. It is
 cut into blocks of bounded size, and a matrix product counts what the sets of
 two blocks have in common, so that only links come out. What remains are pairs
 that share a bucket and nothing else.
@@ -224,7 +224,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     signed = signatures(docs, words).checkpoint()
     rest = F.struct("id", "size", "low", "high", "halves")
     texts = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min_by(rest, "id").alias("t"))
-    texts = texts.select("digest", "t.*")
+    texts = texts.select("digest", "t.*").checkpoint()
     found = table_keys(texts)
     centres = found.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("most")).where(
         F.col("centre") != F.col("most")).select("key", "centre")
@@ -238,8 +238,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = _confirmed(near, sets, percent).checkpoint()
     groups = components(links)
 
-    # Where a document stands: its group by links, and its wider family by resemblance.
-    family = components(near).select("node", F.col("component").alias("family"))
+    # Where a document stands: its group by links, and its family, the least document that
+    # it resembles directly or through one of its centres.
+    centre = near.groupBy("a").agg(F.min("b").alias("least"))
+    family = (near.join(centre.select(F.col("a").alias("b"), "least"), "b", "left")
+              .groupBy(F.col("a").alias("node")).agg(F.min(F.least("b", "least")).alias("family")))
     places = (members.join(groups, F.col("id") == F.col("node"), "left").drop("node")
               .join(family, F.col("id") == F.col("node"), "left")
               .select(F.col("id").alias("a"), F.coalesce("component", "id").alias("group"),
@@ -256,7 +259,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .select("a", "b").distinct())
     more = inside.union(_confirmed(across, sets, percent)).checkpoint()
     if not more.isEmpty():
-        groups = components(links.union(more))
+        groups = components(groups.toDF("a", "b").union(more))
 
     named = (texts.select("digest", "id").join(groups, F.col("id") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "id").alias("component_id")))
