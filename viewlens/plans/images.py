@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewlens.operators import features, knn
 from viewlens.session import fresh_dir
 from viewlens.sources import images
+from viewlens.sources.files import read_labelled_csv
 from viewlens.sources.tables import read_table
 
 PCA_DIMS = 50
@@ -22,9 +23,14 @@ def _test(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "img_test")
 
 
-def valid_split(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Valid distinct images of ``img_<name>`` with integer pixels as ``features``."""
-    return (images.valid_pixels(read_table(spark, folder, f"img_{name}"))
+def valid_split(spark: SparkSession, folder: str, name: str, file: str | None = None) -> DataFrame:
+    """Valid distinct images of ``img_<name>`` with integer pixels as ``features``.
+
+    With ``file`` they come from headerless label-first CSV files instead,
+    where equal lines are separate images.
+    """
+    rows = read_labelled_csv(spark, file) if file else read_table(spark, folder, f"img_{name}")
+    return (images.valid_pixels(rows)
             .withColumnRenamed("pixels", "features"))
 
 
@@ -80,15 +86,16 @@ def pca_explained_variance(spark: SparkSession, folder: str, d: int = PCA_DIMS)
 
 # ---- kNN -------------------------------------------------------------------
 
-def _checkpointed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _checkpointed(spark: SparkSession, folder: str, train_file: str | None = None,
+                  test_file: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Valid test and train images, each computed once and saved to the checkpoint folder.
 
     The searches read them several times (sizes for block planning, the
     blocked pairs, the labels); a reliable checkpoint also cuts the lineage,
     so a lost executor recomputes from the saved rows, not from the scan.
     """
-    return (valid_split(spark, folder, "test").checkpoint(),
-            valid_split(spark, folder, "train").checkpoint())
+    return (valid_split(spark, folder, "test", test_file).checkpoint(),
+            valid_split(spark, folder, "train", train_file).checkpoint())
 
 
 def knn_distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +119,10 @@ def knn_classify_raw(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     return knn.knn_classify(test, train, k)
 
 
-def projected_splits(spark: SparkSession, folder: str, d: int) -> tuple[DataFrame, DataFrame, object]:
+def projected_splits(spark: SparkSession, folder: str, d: int, train_file: str | None = None,
+                     test_file: str | None = None) -> tuple[DataFrame, DataFrame, object]:
     """Valid train and test images projected on d components, checkpointed."""
-    test, train = _checkpointed(spark, folder)
+    test, train = _checkpointed(spark, folder, train_file, test_file)
     model = features.fit_pca(train, d)
     train_p = features.pca_project(model, train, out="features").checkpoint()
     test_p = features.pca_project(model, test, out="features").checkpoint()
