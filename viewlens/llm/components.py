@@ -24,19 +24,19 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps that replace edges until each component is a star
     around its least node. The number of passes grows with the logarithm of
-    the longest path. Only a count and a checksum of the edges reach the
-    driver.
+    the longest path. Only the number of nodes that are in no star yet reaches
+    the driver.
     """
     work_root(edges.sparkSession)
     edges = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where(F.col("a") != F.col("b")).distinct())
-    seen = None
-    while True:
+    open_nodes = 1
+    while open_nodes:
         edges = _star(_star(edges, small=False).select(
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), small=True).checkpoint()
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen:
-            break
-        seen = state
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("root")).union(
+            edges.select("b", F.lit(0), F.lit(1)))
+        open_nodes = (ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("root").alias("root"))
+                      .where(F.col("links") + F.col("root") > 1).count())
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
