@@ -92,6 +92,8 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", offsets: bool
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, split = load_tokenizer(ranks), regex.compile(PATTERN).findall
+        # The fast form leaves out offsets.
+        encode_pieces = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
         known: dict[str, tuple[bytes, list[int]]] = {}
         for batch in sliced(batches, "_text"):
             texts = [split(text or "") for text in batch.column("_text").to_pylist()]
@@ -99,7 +101,7 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", offsets: bool
             if len(known) > KNOWN_PIECES:
                 known.clear()
             new = list(pieces - known.keys())
-            for piece, code in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+            for piece, code in zip(new, encode_pieces(new, add_special_tokens=False)):
                 known[piece] = _packed(code.ids), [start for start, _ in code.offsets] if offsets else []
             ids = {piece: known[piece][0] for piece in pieces}
             columns = [*(batch.column(c) for c in rest),
