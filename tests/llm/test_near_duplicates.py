@@ -48,6 +48,13 @@ def test_equals_brute_force(spark):
         assert got == brute([r[:2] for r in rows], width)
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    # 10,000 pairs that have 8 of 10 words in common and resemble nothing else; 4 misses are expected.
+    rows = [(2 * n + side, " ".join(f"{n}_{word}" for word in [*range(8), 8 + side])) for n in range(10_000) for side in (0, 1)]
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1).where("kept").count()
+    assert groups - 10_000 <= 9
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

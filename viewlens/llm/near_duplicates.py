@@ -31,11 +31,11 @@ from viewlens.llm.texts import joined, mixed, powers, shingle_hashes, sliced, wo
 from viewlens.session import work_root
 from viewlens.sources.tables import read_table
 
-# At a similarity of 0.8 a link is missed with a probability of 0.0015, at 0.9 of 0.000005.
-SIDE, WIDTH = 10, 3
+# At a similarity of 0.8 a link is missed with a probability of 0.0004, at 0.9 of 0.0000003.
+SIDE, WIDTH = 12, 3
 _HASHES = 2 * SIDE * WIDTH
 _SEEDS = mixed(powers(_HASHES + 1)[1:])
-SKETCH = 60  # minhashes of which two bits are kept to discard dissimilar pairs early
+SKETCH = 64  # minhashes of which two bits are kept to discard dissimilar pairs early
 # A block holds shingles up to this number, each document counting for at least DOCUMENT_WEIGHT.
 BLOCK_WEIGHT, DOCUMENT_WEIGHT = 1 << 21, 1 << 12
 COLUMNS = 4096  # shingles in one matrix product
