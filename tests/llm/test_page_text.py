@@ -26,6 +26,19 @@ def test_slot_of_the_template(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_names_around_the_article_keep_it():
+    article = "<p>The article has more words than what surrounds it.</p>"
+    text = "The article has more words than what surrounds it."
+    for page in (f'<body class="home no-sidebar"><div>{article}</div></body>', f"<body class='widget'>{article}</body>",
+                 f'<h1>T</h1><div class="elementor-widget-container">{article}</div>',
+                 f'<body><form id="aspnetForm"><nav>Menu</nav><div>{article}</div></form></body>',
+                 f'<div class="widget"><article>{article}</article></div><div class="site-footer">Imprint</div>'):
+        assert main_text(page, None).removeprefix("T\n\n") == text
+    comments = '<div id="comments"><article class="comment">' + "Long comment. " * 20 + "</article></div>"
+    assert main_text(f"<article>{article}</article>{comments}", None) == text
+    assert main_text("<nav>Menu</nav>", None) == ""
+
+
 def test_unclosed_quotes_stay_fast():
     assert main_text('<a "' * 20000, None) == ""
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from zlib import crc32
 
 import pyarrow as pa
@@ -34,10 +35,15 @@ BLOCKS = SECTIONS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol",
                      "blockquote", "figure", "figcaption", "hr", "address", "details", "summary", "caption"}
 SPACES = {"br", "td", "th", "img"}
 CHROME_TAGS = {"nav", "aside", "footer", "form"}
-# Words in a class, id or role that mark parts around the article.
+# Words of classes, ids and roles that mark parts around the article.
 CHROME_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                 "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                 "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
+# Words that may stand beside them in a name, as in "site-footer"; "no-sidebar" marks nothing.
+NEUTRAL_WORDS = {"", "area", "bar", "block", "bottom", "box", "buttons", "left", "links", "list", "main", "page", "posts",
+                 "primary", "right", "secondary", "section", "site", "top"}
+# Parts that often are longer than the article itself.
+LONG_CHROME = {"comment", "comments", "footer", "menu", "nav", "navbar", "navigation"}
 # Hosts whose templates are sent to all executors, about 100 bytes each; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 _MARKUP = re.compile(
@@ -48,53 +54,117 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, list[tuple[str, str, int, bool]]]]:
-    """Steps of a page as (kind, text, open sections); kind is ``text``, ``space``, ``block`` or ``open``.
-
-    A section is (tag, label, role, chrome). An end tag closes the sections
-    left open inside it; one without a start is ignored.
+@dataclass(slots=True)
+class Section:
+    """A sectioning element; ``size`` counts the characters in it, and ``marks`` say why it may be chrome."""
+
+    tag: str
+    role: int
+    parent: Section | None
+    marks: set[str]
+    size: int = 0
+    chrome: bool = False
+
+    def around(self) -> Iterator[Section]:
+        """The section and all that it lies in."""
+        section: Section | None = self
+        while section:
+            yield section
+            section = section.parent
+
+
+def _marks(tag: str, names: str, inside: bool) -> set[str]:
+    """Chrome words of the tag and of names that say nothing else."""
+    if tag in ("html", "body"):
+        return set()
+    found = {tag} if tag in CHROME_TAGS or tag == "header" and not inside else set()
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name))
+        if words - CHROME_WORDS <= NEUTRAL_WORDS:
+            found |= words & CHROME_WORDS
+    return found
+
+
+def _find_chrome(sections: list[Section], total: int) -> None:
+    """Set ``size`` and ``chrome`` of a page's sections, which are in page order and hold their own size."""
+    plain = total
+    for section in sections:
+        section.chrome = bool(section.marks or section.parent and section.parent.chrome)
+        plain -= section.size if section.chrome else 0
+    for section in reversed(sections):
+        if section.parent:
+            section.parent.size += section.size
+    articles = [s for s in sections if s.tag in ("article", "main") and s.size]
+    if articles and all(s.chrome for s in articles):
+        largest = max(articles, key=lambda s: s.size)
+        if largest.size > plain:
+            for section in largest.around():
+                section.marks = set()
+    for section in sections:
+        if 2 * section.size > total and not section.marks & LONG_CHROME:
+            section.marks = set()
+        section.chrome = bool(section.marks or section.parent and section.parent.chrome)
+
+
+def read_page(page: str) -> tuple[list[Section], list[tuple[str | None, Section | None]]]:
+    """(sections, steps) of a page; a step is a text and its innermost section, or None where a block begins or ends.
+
+    An end tag closes the sections left open inside it; one without a start is
+    ignored. Sections named like chrome are none if they hold the article or
+    most of the page's text.
     """
-    stack: list[tuple[str, str, int, bool]] = []
+    sections: list[Section] = []
+    steps: list[tuple[str | None, Section | None]] = []
+    stack: list[Section] = []
     opened: defaultdict[str, int] = defaultdict(int)
-    at = 0
+    at = total = 0
+
+    def add(text: str) -> int:
+        size = len(text.strip())
+        if stack:
+            stack[-1].size += size
+        steps.append((text, stack[-1] if stack else None))
+        return size
+
     for mark in _MARKUP.finditer(page):
         if mark.start() > at:
-            yield "text", page[at:mark.start()], stack
+            total += add(page[at:mark.start()])
         at = mark.end()
         tag = (mark[3] or "").lower()
         if tag in SPACES:
-            yield "space", " ", stack
+            add(" ")
         elif tag in BLOCKS:
-            yield "block", "", stack
+            steps.append((None, None))
             if tag in SECTIONS and mark[2]:
                 while opened[tag]:
-                    last = stack.pop()[0]
+                    last = stack.pop().tag
                     opened[last] -= 1
                     if last == tag:
                         break
             elif tag in SECTIONS:
                 names = " ".join("".join(found) for found in _NAMES.findall(mark[4])).lower()
-                words = set(re.split(r"[^a-z]+", names))
-                inside = any(s[0] in ("article", "main") for s in stack[-3:])
-                chrome = tag in CHROME_TAGS or bool(words & CHROME_WORDS) or tag == "header" and not inside
-                parent = stack[-1] if stack else ("", "", 0, False)
-                label = f"{tag} {names}"[:100]
-                stack.append((tag, label, crc32(label.encode(), parent[2]), chrome or parent[3]))
+                inside = any(s.tag in ("article", "main") for s in stack[-3:])
+                parent = stack[-1] if stack else None
+                role = crc32(f"{tag} {names}"[:100].encode(), parent.role if parent else 0)
+                stack.append(Section(tag, role, parent, _marks(tag, names, inside)))
+                sections.append(stack[-1])
                 opened[tag] += 1
-                yield "open", "", stack
     if at < len(page):
-        yield "text", page[at:], stack
+        total += add(page[at:])
+    _find_chrome(sections, total)
+    return sections, steps
 
 
 def page_roles(page: str) -> dict[int, list]:
-    """role: [label, times, characters of its own slot, is chrome] for the sections of a page."""
+    """role: [is article, times, characters of its own slot, is chrome] for the sections of a page."""
     roles: dict[int, list] = {}
-    for kind, text, stack in read_page(page):
-        if stack and kind in ("open", "text"):
-            _, label, role, chrome = stack[-1]
-            entry = roles.setdefault(role, [label, 0, 0, chrome])
-            entry[1] += kind == "open"
-            entry[2] += len(text.strip())
+    sections, steps = read_page(page)
+    for section in sections:
+        entry = roles.setdefault(section.role, [section.tag in ("article", "main"), 0, 0, section.chrome])
+        entry[1] += 1
+    for text, section in steps:
+        if section and text:
+            roles[section.role][2] += len(text.strip())
     return roles
 
 
@@ -102,25 +172,23 @@ def main_text(page: str, role: int | None) -> str:
     """Blocks of the sections with ``role``, joined by empty lines.
 
     A page without such a section gives its articles, or else all but chrome.
+    Where all is chrome, only navigation, asides and footers go.
     """
-    parts: dict[str, list[list[str]]] = {"role": [[]], "article": [[]], "page": [[]]}
-    for kind, text, stack in read_page(page):
-        if kind == "block":
-            for blocks in parts.values():
-                if blocks[-1]:
-                    blocks.append([])
-        elif kind != "open" and not (stack and stack[-1][3]):
-            text = html.unescape(text)
-            parts["page"][-1].append(text)
-            if any(s[0] in ("article", "main") for s in stack):
-                parts["article"][-1].append(text)
-            if any(s[2] == role for s in stack):
-                parts["role"][-1].append(text)
-    for blocks in parts.values():
-        lines = [" ".join("".join(block).split()) for block in blocks]
-        if any(lines):
-            return "\n\n".join(line for line in lines if line)
-    return ""
+    def joined_blocks(wanted: Callable[[Section | None], bool]) -> str:
+        blocks: list[list[str]] = [[]]
+        for text, section in steps:
+            if text is None:
+                blocks.append([])
+            elif wanted(section):
+                blocks[-1].append(html.unescape(text))
+        lines = (" ".join("".join(block).split()) for block in blocks)
+        return "\n\n".join(line for line in lines if line)
+
+    steps = read_page(page)[1]
+    return (joined_blocks(lambda s: bool(s) and not s.chrome and any(a.role == role for a in s.around()))
+            or joined_blocks(lambda s: bool(s) and not s.chrome and any(a.tag in ("article", "main") for a in s.around()))
+            or joined_blocks(lambda s: not (s and s.chrome))
+            or joined_blocks(lambda s: not s or all(a.tag not in ("nav", "aside", "footer") for a in s.around())))
 
 
 def deduce_templates(pages: DataFrame, least_pages: int = 2) -> DataFrame:
@@ -132,18 +200,17 @@ def deduce_templates(pages: DataFrame, least_pages: int = 2) -> DataFrame:
                      for role, values in page_roles(page or "").items()]
             if found:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))),
-                                                 ["host", "page", "role", "label", "times", "size", "chrome"])
+                                                 ["host", "page", "role", "article", "times", "size", "chrome"])
 
     seen = (pages.select("host", "page")
-            .mapInArrow(roles, "host string, page long, role long, label string, times long, size long, chrome boolean")
+            .mapInArrow(roles, "host string, page long, role long, article boolean, times long, size long, chrome boolean")
             .groupBy("host", "role")
-            .agg(F.first("label").alias("label"), F.first("chrome").alias("chrome"), F.count("*").alias("pages"),
+            .agg(F.first("article").alias("article"), F.first("chrome").alias("chrome"), F.count("*").alias("pages"),
                  F.sum((F.xxhash64("page", "times") % 2**31)).alias("vector"), F.sum("size").alias("size")))
     members = F.count("*").over(Window.partitionBy("host", "pages", "vector"))
-    article = F.col("label").rlike("^(article|main) ")
     return (seen.withColumn("members", members)
             .where((F.col("members") > 1) & (F.col("pages") >= least_pages) & ~F.col("chrome"))
-            .groupBy("host").agg(F.max_by("role", F.struct(article, "size", "role")).alias("role")))
+            .groupBy("host").agg(F.max_by("role", F.struct("article", "size", "role")).alias("role")))
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
