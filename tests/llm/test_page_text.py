@@ -39,6 +39,20 @@ def test_names_around_the_article_keep_it():
     assert main_text("<nav>Menu</nav>", None) == ""
 
 
+def test_all_slots_of_a_host(spark):
+    # Made up for the test: two kinds of pages; those of the second also hold a slot of the first.
+    first = ('<html><body><h1>Title {0}</h1><div class="hello">Welcome!</div><div class="intro">Intro {0}</div>'
+             '<div class="content"><p>Content {0} is long</p></div></body></html>')
+    second = '<html><body><div class="intro">Intro {0}</div><div class="recipe">Recipe {0} is long</div></body></html>'
+    rows = [(i, "http://a.example/", (first if i < 4 else second).format(i)) for i in range(7)]
+    rows += [(i, "http://copies.example/", f"<html><body><div>Same text</div><p>{i}</body></html>") for i in (7, 8)]
+    got = {r.page_id: r.text for r in extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Title {i}\n\nIntro {i}\n\nContent {i} is long" for i in range(4)},
+                   **{i: f"Intro {i}\n\nRecipe {i} is long" for i in range(4, 7)},
+                   **{i: f"Same text\n\n{i}" for i in (7, 8)}}
+
+
 def test_unclosed_quotes_stay_fast():
     assert main_text('<a "' * 20000, None) == ""
 

@@ -4,9 +4,10 @@ Pages of one host share a template. Each sectioning element has a role, its
 place below its parents. Roles that occur equally often on every page have
 equal occurrence vectors and form an equivalence class; classes with several
 roles on several pages belong to the template, and their roles nest as the
-elements do. The slots between them hold what differs from page to page. The
-slot with the article is chosen per host, and its text is taken from every
-page, without parts that serve navigation, advertising, forms or comments.
+elements do. Template roles with the same text on all their pages are fixed
+parts. All others are slots, which hold what differs from page to page. The
+text of every slot is taken in page order, without parts that serve
+navigation, advertising, forms or comments.
 
 Vectors are compared by checksums that Spark adds up over all pages, so a
 host with a third of the pages needs no task of its own.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -44,7 +45,7 @@ NEUTRAL_WORDS = {"", "area", "bar", "block", "bottom", "box", "buttons", "left",
                  "primary", "right", "secondary", "section", "site", "top"}
 # Parts that often are longer than the article itself.
 LONG_CHROME = {"comment", "comments", "footer", "menu", "nav", "navbar", "navigation"}
-# Hosts whose templates are sent to all executors, about 100 bytes each; more are joined by a shuffle.
+# Hosts whose templates are sent to all executors, a few hundred bytes each; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -156,22 +157,23 @@ def read_page(page: str) -> tuple[list[Section], list[tuple[str | None, Section
 
 
 def page_roles(page: str) -> dict[int, list]:
-    """role: [is article, times, characters of its own slot, is chrome] for the sections of a page."""
+    """role: [times, checksum of the text directly in it, is chrome] for the sections of a page; 0 is no text."""
     roles: dict[int, list] = {}
     sections, steps = read_page(page)
     for section in sections:
-        entry = roles.setdefault(section.role, [section.tag in ("article", "main"), 0, 0, section.chrome])
-        entry[1] += 1
+        entry = roles.setdefault(section.role, [0, 0, True])
+        entry[0] += 1
+        entry[2] &= section.chrome
     for text, section in steps:
-        if section and text:
-            roles[section.role][2] += len(text.strip())
+        if section and text and (text := text.strip()):
+            roles[section.role][1] = crc32(text.encode(), roles[section.role][1])
     return roles
 
 
-def main_text(page: str, role: int | None) -> str:
-    """Blocks of the sections with ``role``, joined by empty lines.
+def main_text(page: str, fixed: Collection[int] | None) -> str:
+    """Blocks outside chrome and outside the roles ``fixed``, joined by empty lines.
 
-    A page without such a section gives its articles, or else all but chrome.
+    If fixed parts are most of the text, as on copies of one page, they stay.
     Where all is chrome, only navigation, asides and footers go.
     """
     def joined_blocks(wanted: Callable[[Section | None], bool]) -> str:
@@ -185,32 +187,36 @@ def main_text(page: str, role: int | None) -> str:
         return "\n\n".join(line for line in lines if line)
 
     steps = read_page(page)[1]
-    return (joined_blocks(lambda s: bool(s) and not s.chrome and any(a.role == role for a in s.around()))
-            or joined_blocks(lambda s: bool(s) and not s.chrome and any(a.tag in ("article", "main") for a in s.around()))
-            or joined_blocks(lambda s: not (s and s.chrome))
-            or joined_blocks(lambda s: not s or all(a.tag not in ("nav", "aside", "footer") for a in s.around())))
+    plain = joined_blocks(lambda s: not (s and s.chrome))
+    if plain and fixed:
+        roles = frozenset(fixed)
+        slots = joined_blocks(lambda s: not (s and (s.chrome or s.role in roles)))
+        return slots if 2 * len(slots) >= len(plain) else plain
+    return plain or joined_blocks(lambda s: not s or all(a.tag not in ("nav", "aside", "footer") for a in s.around()))
 
 
 def deduce_templates(pages: DataFrame, least_pages: int = 2) -> DataFrame:
-    """(host, role): the template's slot that holds the article on the pages (host, page) of each host."""
+    """(host, fixed): the template's roles with the same text on all pages (host, page) of a host."""
     def roles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "page"):
             found = [(host, crc32(page.encode()), role, *values)
                      for host, page in zip(batch.column("host").to_pylist(), batch.column("page").to_pylist())
-                     for role, values in page_roles(page or "").items()]
+                     if page for role, values in page_roles(page).items()]
             if found:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))),
-                                                 ["host", "page", "role", "article", "times", "size", "chrome"])
+                                                 ["host", "page", "role", "times", "text", "chrome"])
 
     seen = (pages.select("host", "page")
-            .mapInArrow(roles, "host string, page long, role long, article boolean, times long, size long, chrome boolean")
+            .mapInArrow(roles, "host string, page long, role long, times long, text long, chrome boolean")
             .groupBy("host", "role")
-            .agg(F.first("article").alias("article"), F.first("chrome").alias("chrome"), F.count("*").alias("pages"),
-                 F.sum((F.xxhash64("page", "times") % 2**31)).alias("vector"), F.sum("size").alias("size")))
+            .agg(F.every("chrome").alias("chrome"), F.count("*").alias("pages"),
+                 F.sum((F.xxhash64("page", "times") % 2**31)).alias("vector"),
+                 F.min("text").alias("least"), F.max("text").alias("most")))
     members = F.count("*").over(Window.partitionBy("host", "pages", "vector"))
+    same = (F.col("least") == F.col("most")) & (F.col("most") != 0)
     return (seen.withColumn("members", members)
-            .where((F.col("members") > 1) & (F.col("pages") >= least_pages) & ~F.col("chrome"))
-            .groupBy("host").agg(F.max_by("role", F.struct("article", "size", "role")).alias("role")))
+            .where((F.col("members") > 1) & (F.col("pages") >= least_pages) & same & ~F.col("chrome"))
+            .groupBy("host").agg(F.collect_list("role").alias("fixed")))
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -226,8 +232,8 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "page"):
-            texts = [main_text(text or "", role) for text, role in
-                     zip(batch.column("page").to_pylist(), batch.column("role").to_pylist())]
+            texts = [main_text(text or "", fixed) for text, fixed in
+                     zip(batch.column("page").to_pylist(), batch.column("fixed").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["key", "url", "text", "n_chars"])
 
@@ -235,7 +241,7 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
     templates = deduce_templates(rows).checkpoint()
     if templates.count() <= BROADCAST_HOSTS:
         templates = F.broadcast(templates)
-    return (rows.join(templates, "host", "left").select("key", "url", "page", "role")
+    return (rows.join(templates, "host", "left").select("key", "url", "page", "fixed")
             .mapInArrow(extract, f"key {kind}, url string, text string, n_chars long")
             .withColumnsRenamed({"key": key, "url": url}))
 
