@@ -36,6 +36,18 @@ def test_quotes_are_found_and_clean_texts_left_alone(spark, monkeypatch):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_numbers_and_scripts_without_spaces(spark):
+    # Made up for the test.
+    items = [(1, "世界上最高的山是什么？珠穆朗玛峰是最高的山。"), (2, "ภูเขาที่สูงที่สุดในโลกคือเอเวอเรสต์"), (3, "17 + 25 = 42"),
+             (4, "What is 310 plus 205? 515.")]
+    texts = [(1, "昨天老师问我们世界上最高的山是什么？珠穆朗玛峰是最高的山。大家都知道。"),
+             (2, "ครูบอกว่าภูเขาที่สูงที่สุดในโลกคือเอเวอเรสต์และทุกคนรู้"), (3, "So 17 + 25 = 42, they said."),
+             (4, "Asked: what is 310 plus 205? 515."), (5, "昨天大家都去山上看世界。"), (6, "42 of 25 and 17 more.")]
+    got = leaked_items(spark.createDataFrame(texts, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(n, n) for n in range(1, 5)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text here")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text here")], "item_id long, text string")

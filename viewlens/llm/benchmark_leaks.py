@@ -11,6 +11,9 @@ passage.
 
 Passages are pairs of neighbouring stretches, each as long as the longest
 item, so an item that a text quotes lies whole in at least one passage.
+
+Words are runs of letters and digits. In scripts written without spaces each
+character is a word.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +37,11 @@ BLOCK_ITEMS = 16
 INDEX_ITEMS = 1024
 K1, B = 1.2, 0.75
 RUN = 3  # words of a run that question and answer are compared by
+_BREAKS = NOT_LETTERS.copy()
+_BREAKS[ord("0"):ord("9") + 1] = False
+# A character of a script without spaces, or punctuation that is used with it.
+_UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+             r"|[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]")
 
 
 @dataclass(frozen=True)
@@ -50,16 +59,24 @@ class ItemIndex:
 
 def split_item(text: str) -> tuple[str, str]:
     """(question, answer): the last sentence is the answer, of a single one the last third of its words."""
-    parts = regex.findall(r"[^.?!\n]*\p{L}[^.?!\n]*[.?!\n]*", text)
+    parts = [part for part in regex.findall(r"(?:[^.?!。？！\n]|(?<=\p{N})\.(?=\p{N}))++[.?!。？！\n]*", text)
+             if regex.search(r"[\p{L}\p{N}]", part)]
     if len(parts) > 1:
         return "".join(parts[:-1]), parts[-1]
-    words = text.split()
+    words = _spaced(pa.array([text]))[0].as_py().split()
     cut = len(words) - len(words) // 3
     return " ".join(words[:cut]), " ".join(words[cut:])
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """``texts`` with spaces around the characters that are words."""
+    if not (joined(texts)[0] >= 0xE0).any():  # such characters take three bytes or more
+        return texts
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+
+
 def _hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(*joined(pa.array(texts, pa.string())), NOT_LETTERS)
+    return word_hashes(*joined(_spaced(pa.array(texts, pa.string()))), _BREAKS)
 
 
 def _runs(texts: list[str]) -> list[np.ndarray]:
@@ -83,14 +100,17 @@ def build_index(items: list[tuple[int, str]], least_share: float = 0.6) -> ItemI
     impacts = (impacts / np.maximum(impacts.sum(axis=0) * least_share, 1e-9))[:, order].astype(np.float32)
     starts = np.arange(0, len(items), BLOCK_ITEMS)
     split = [split_item(items[i][1]) for i in order]
+    questions, answers = _runs([q for q, _ in split]), _runs([a for _, a in split])
+    whole = _runs([items[i][1] for i in order])
+    questions = [q if len(q) or len(a) else w for q, a, w in zip(questions, answers, whole)]
     return ItemIndex(np.array([items[i][0] for i in order]), words, impacts, np.maximum.reduceat(impacts, starts, axis=1),
-                     int(lengths.max(initial=1)), _runs([q for q, _ in split]), _runs([a for _, a in split]))
+                     int(lengths.max(initial=1)), questions, answers)
 
 
 def search_texts(index: ItemIndex, data: np.ndarray, offsets: np.ndarray,
                  least_overlap: float) -> list[tuple[int, int, float, float, float]]:
     """(text, item id, score, question overlap, answer overlap) of every leaked item."""
-    found, first = word_hashes(data, offsets, NOT_LETTERS)
+    found, first = word_hashes(data, offsets, _BREAKS)
     if not len(found):
         return []
     counts = np.diff(first)
@@ -138,14 +158,15 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     """(key, item_key, score, question_overlap, answer_overlap): items that a text of ``docs`` quotes.
 
     An overlap is the share of runs of three words that the passage has too;
-    a question or answer of fewer words counts as found.
-    Items without a letter, and texts that are null, match nothing. Other
+    a question or answer of fewer words counts as found. If both have fewer,
+    the runs of the whole item count, so that a sum must occur as it stands.
+    Items without a letter or digit, and texts that are null, match nothing. Other
     columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("id"), F.lower(F.col(text)).alias("text"))
     wanted = items.select(F.col(item_key).cast("long").alias("item"), F.lower(F.col(item_text)).alias("text")).where(
-        F.col("text").rlike(r"\p{L}")).distinct()
+        F.col("text").rlike(r"[\p{L}\p{N}]")).distinct()
     kinds = rows.schema["id"].dataType.simpleString()
     result = f"id {kinds}, item long, score double, question_overlap double, answer_overlap double"
     names = ["id", "item", "score", "question_overlap", "answer_overlap"]
@@ -156,7 +177,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, "text"):
-                found = index.value and search_texts(index.value, *joined(batch.column("text")), least_overlap)
+                found = index.value and search_texts(index.value, *joined(_spaced(batch.column("text"))), least_overlap)
                 if found:
                     where, *values = zip(*found)
                     yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(where)), *map(pa.array, values)],
