@@ -36,6 +36,21 @@ def test_quotes_are_found_and_clean_texts_left_alone(spark, monkeypatch):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    pick = random.Random(8)
+    words = [f"{a}{b}" for a in "bcdfgklmnp" for b in ("a", "e", "i", "o", "u", "ar", "el")]
+    items = [(i, " ".join(pick.choices(words, range(1, 71), k=pick.randint(9, 40)))) for i in range(40)]
+    docs = spark.createDataFrame([(i, f"{text} {pick.choice(words)}") for i, text in items], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+
+    def scores():
+        return {(r.doc_id, r.item_id): round(r.score, 4) for r in leaked_items(docs, bench).collect()}
+
+    one = scores()
+    monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", 10)
+    assert len(one) >= 40 and scores() == one
+
+
 def test_numbers_and_scripts_without_spaces(spark):
     # Made up for the test.
     items = [(1, "世界上最高的山是什么？珠穆朗玛峰是最高的山。"), (2, "ภูเขาที่สูงที่สุดในโลกคือเอเวอเรสต์"), (3, "17 + 25 = 42"),

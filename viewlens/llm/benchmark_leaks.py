@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.llm.texts import NOT_LETTERS, joined, shingle_hashes, sliced, word_hashes
+from viewlens.session import work_root
 from viewlens.sources.tables import read_table
 
 BLOCK_ITEMS = 16
@@ -57,6 +58,17 @@ class ItemIndex:
     answers: list[np.ndarray]
 
 
+@dataclass(frozen=True)
+class ItemStatistics:
+    """Of all items: their number, mean and greatest length, and how many items hold each of the sorted ``words``."""
+
+    items: int
+    mean: float
+    longest: int
+    words: np.ndarray
+    texts: np.ndarray
+
+
 def split_item(text: str) -> tuple[str, str]:
     """(question, answer): the last sentence is the answer, of a single one the last third of its words."""
     parts = [part for part in regex.findall(r"(?:[^.?!。？！\n]|(?<=\p{N})\.(?=\p{N}))++[.?!。？！\n]*", text)
@@ -86,25 +98,28 @@ def _runs(texts: list[str]) -> list[np.ndarray]:
     return [np.unique(runs[a:b]) if n >= RUN else runs[:0] for a, b, n in zip(begin, begin[1:], np.diff(first))]
 
 
-def build_index(items: list[tuple[int, str]], least_share: float = 0.6) -> ItemIndex:
-    """Index of (id, text) items; an item must reach ``least_share`` of the score it has for its own text."""
+def build_index(items: list[tuple[int, str]], whole: ItemStatistics, least_share: float = 0.6) -> ItemIndex:
+    """Index of (id, text) items, a part of those that ``whole`` describes.
+
+    An item must reach ``least_share`` of the score it has for its own text.
+    """
     found, first = _hashed([text for _, text in items])
     lengths = np.diff(first)
     order = np.argsort(lengths, kind="stable")  # items of a block have similar lengths, which keeps bounds tight
     words, place = np.unique(found, return_inverse=True)
     counts = np.zeros((len(words), len(items)))
     np.add.at(counts, (place, np.repeat(np.arange(len(items)), lengths)), 1)
-    texts = (counts > 0).sum(axis=1)
-    rare = np.log(1 + (len(items) - texts + 0.5) / (texts + 0.5))
-    impacts = rare[:, None] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / max(lengths.mean(), 1)))
+    texts = whole.texts[np.searchsorted(whole.words, words)]
+    rare = np.log(1 + (whole.items - texts + 0.5) / (texts + 0.5))
+    impacts = rare[:, None] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / max(whole.mean, 1)))
     impacts = (impacts / np.maximum(impacts.sum(axis=0) * least_share, 1e-9))[:, order].astype(np.float32)
     starts = np.arange(0, len(items), BLOCK_ITEMS)
     split = [split_item(items[i][1]) for i in order]
     questions, answers = _runs([q for q, _ in split]), _runs([a for _, a in split])
-    whole = _runs([items[i][1] for i in order])
-    questions = [q if len(q) or len(a) else w for q, a, w in zip(questions, answers, whole)]
+    full = _runs([items[i][1] for i in order])
+    questions = [q if len(q) or len(a) else w for q, a, w in zip(questions, answers, full)]
     return ItemIndex(np.array([items[i][0] for i in order]), words, impacts, np.maximum.reduceat(impacts, starts, axis=1),
-                     int(lengths.max(initial=1)), questions, answers)
+                     max(whole.longest, 1), questions, answers)
 
 
 def search_texts(index: ItemIndex, data: np.ndarray, offsets: np.ndarray,
@@ -171,9 +186,21 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     result = f"id {kinds}, item long, score double, question_overlap double, answer_overlap double"
     names = ["id", "item", "score", "question_overlap", "answer_overlap"]
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            found, first = _hashed(batch.column("text").to_pylist())
+            sets = [np.unique(found[a:b]).view(np.int64) for a, b in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(np.diff(first), pa.int64()),
+                                              pa.array(sets, pa.list_(pa.int64()))], ["part", "length", "words"])
+
     def search_part(part: int) -> DataFrame:
-        held = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        index = spark.sparkContext.broadcast(build_index([tuple(row) for row in held]) if held else None)
+        held = wanted.where(F.col("part") == part).select("item", "text").collect()
+        counted = frequencies.where(F.col("part") == part).select("word", "texts").collect()
+        words, texts = np.array(counted, np.int64).reshape(-1, 2).T
+        order = np.argsort(words.astype(np.uint64))
+        whole = ItemStatistics(total["items"], total["mean"] or 0, total["longest"] or 0,
+                               words.astype(np.uint64)[order], texts[order])
+        index = spark.sparkContext.broadcast(build_index([tuple(row) for row in held], whole) if held else None)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, "text"):
@@ -185,7 +212,13 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
 
         return rows.mapInArrow(search, result)
 
+    work_root(spark)
     parts = max(1, -(-wanted.count() // INDEX_ITEMS))
+    wanted = wanted.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts)).cast("int")).checkpoint()
+    measured = wanted.select("part", "text").mapInArrow(measure, "part int, length long, words array<long>").checkpoint()
+    total = measured.agg(F.count("*").alias("items"), F.avg("length").alias("mean"), F.max("length").alias("longest")).first()
+    held_words = measured.select("part", F.explode("words").alias("word"))
+    frequencies = held_words.distinct().join(held_words.groupBy("word").agg(F.count("*").alias("texts")), "word").checkpoint()
     return reduce(DataFrame.union, map(search_part, range(parts))).withColumnsRenamed({"id": key, "item": item_key})
 
 
