@@ -13,11 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Every byte that is no letter; bytes of characters beyond ASCII count as letters.
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+_LOWER = AS_WRITTEN.copy()
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _RANDOM = np.random.default_rng(20)
 BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -65,12 +66,10 @@ def powers(count: int, base: np.uint64 = BASE) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, first): a 64-bit hash per word; text ``i`` has words ``first[i]:first[i + 1]``.
+def runs(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(inside, starts, first): runs of bytes that ``breaks`` does not mark, which end with their text.
 
-    Words are runs of bytes that ``breaks`` does not mark, by default ASCII
-    white space, with A-Z lower-cased.
+    ``inside`` marks their bytes; text ``i`` has the runs ``first[i]:first[i + 1]``.
     """
     inside = ~breaks[data]
     begins = inside.copy()
@@ -78,13 +77,25 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
-    first = np.searchsorted(starts, offsets)
+    return inside, starts, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                breaks: np.ndarray = SPACE, fold: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first): a 64-bit hash per word; text ``i`` has words ``first[i]:first[i + 1]``.
+
+    Words are runs of bytes that ``breaks`` does not mark, by default ASCII
+    white space. A-Z are lower-cased unless ``fold`` is :data:`AS_WRITTEN`.
+    """
+    inside, starts, first = runs(data, offsets, breaks)
     if not len(starts):
         return np.zeros(0, np.uint64), first
-    number = np.cumsum(begins) - 1
+    number = np.zeros(len(data), np.int64)
+    number[starts] = 1
+    number = np.cumsum(number) - 1
     within = np.arange(len(data)) - starts[np.maximum(number, 0)]
     within[~inside] = 0
-    codes = BYTE_CODES[_LOWER[data]] * powers(int(within.max()) + 1)[within]
+    codes = BYTE_CODES[fold[data]] * powers(int(within.max()) + 1)[within]
     codes[~inside] = 0
     return mixed(np.add.reduceat(codes, starts)), first
 
@@ -108,6 +119,6 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
     return mixed(total), begin
 
 
-def hashes_of(words: list[str], breaks: np.ndarray = _SPACE) -> np.ndarray:
+def hashes_of(words: list[str], breaks: np.ndarray = SPACE) -> np.ndarray:
     """The hash that :func:`word_hashes` gives each of ``words``, which must be single words."""
     return word_hashes(*joined(pa.array(words, pa.string())), breaks)[0]
