@@ -16,7 +16,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark):
                                   mergeable_ranks={t: i for i, t in enumerate(token_bytes(ranks)) if t})
     pick = random.Random(3)
     texts = TEXTS + ["".join(pick.choice("ab -é=\n'sö1日") for _ in range(60)) for _ in range(300)]
-    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "id int, text string, tokens string")
+    docs = spark.createDataFrame([(i, t, "old", 1) for i, t in enumerate(texts)], "id int, text string, tokens string, _text int")
     rows = decode_tokens(encode_texts(docs, ranks, offsets=True), ranks).collect()
     assert len(rows) == len(texts)
     for row in rows:

@@ -19,6 +19,15 @@ def test_odd_texts(spark):
     assert got[6].lang_pred in SAMPLES and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_an_empty_text_teaches_nothing(spark):
+    # All in one batch, the empty text first.
+    rows = [("", "de")] + [(t, name) for name, t in SAMPLES.items() for _ in range(3)]
+    models = [learn_languages(spark.createDataFrame(r, "text string, lang string").coalesce(1)) for r in (rows, rows[1:])]
+    docs = spark.createDataFrame([(t,) for t in SAMPLES.values()], "text string")
+    with_empty, without = ([tuple(r) for r in identify_languages(docs, m).collect()] for m in models)
+    assert with_empty == without
+
+
 def test_nothing_to_learn(spark):
     model = learn_languages(spark.createDataFrame([], "text string, lang string"))
     docs = spark.createDataFrame([("abc",)], "text string")

@@ -47,6 +47,26 @@ def test_equals_brute_force(spark, monkeypatch, length, alphabet, group_rows):
     assert got == brute(texts, length)
 
 
+def test_null_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP_ROWS", 30)
+    monkeypatch.setattr(repeated_passages, "SALTS", 5)
+    texts = corpus(7, "abcdefgh é日", 60)
+    common = "one very common passage of the corpus, which stands in most of its texts"
+    texts = [(i, t if i % 3 else f"{t} {i} {common} {i}") for i, t in texts] + [(99 + i, "x" * 61) for i in range(200)]
+    docs = spark.createDataFrame([(i % 4 or None, t, i, 0) for i, t in texts], "key int, text string, id int, own int")
+    got = {r.id: (bytes(r.kept), r.n_spans) for r in without_repeats(docs, 60, "key").collect()}
+    assert got == brute(texts, 60)
+
+
+def test_characters_cut_in_two(spark):
+    texts = ["é" + "a" * 60, "ã" + "a" * 60 + "b", "b" * 50]
+    got = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 61).collect()
+    assert {r.doc_id: r.kept_text for r in got} == {0: "é" + "a" * 60, 1: texts[1], 2: texts[2]}
+    texts = ["\u00e9" + "a" * 60, "\u0129" + "a" * 60]  # end in the same byte
+    got = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 61).collect()
+    assert [(bytes(r.kept), r.kept_text) for r in got] == [(b"\xc3", ""), (b"\xc4", "")]
+
+
 def test_all_occurrences_of_maximal_repeats():
     right, left = ["abcx", "abcy", "abd", "q"], ["zz", "zy", "zzz", "zz"]
     found = set(maximal_repeats([t.encode() for t in left], [t.encode() for t in right]))

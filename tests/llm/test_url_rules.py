@@ -21,8 +21,8 @@ def expected(url, rules, default="allow"):
 
 
 def check(spark, rules):
-    rows = spark.createDataFrame([(i % 7, u, "old") for i, u in enumerate(URLS * 2)],
-                                 "page_id int, url string, verdict string")
+    rows = spark.createDataFrame([(i % 7, u, "old", 1) for i, u in enumerate(URLS * 2)],
+                                 "page_id int, url string, verdict string, top int")
     got = judge_urls(rows, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
     assert len(got) == 2 * len(URLS)
     for row in got:

@@ -87,16 +87,16 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", offsets: bool
     Other columns stay; an older ``tokens`` or ``starts`` column is replaced.
     """
     added = ["tokens", "starts"] if offsets else ["tokens"]
-    kept = docs.drop(*(c for c in docs.columns if c in added and c != text))
-    rest = [c for c in kept.columns if c != text]
+    rest = [c for c in docs.columns if c not in added and c != text]
+    own = [f"c{i}" for i in range(len(rest))]  # so that no name can clash
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, split = load_tokenizer(ranks), regex.compile(PATTERN).findall
         # The fast form leaves out offsets.
         encode_pieces = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
         known: dict[str, tuple[bytes, list[int]]] = {}
-        for batch in sliced(batches, "_text"):
-            texts = [split(text or "") for text in batch.column("_text").to_pylist()]
+        for batch in sliced(batches, "text"):
+            texts = [split(text or "") for text in batch.column("text").to_pylist()]
             pieces = set(chain.from_iterable(texts))
             if len(known) > KNOWN_PIECES:
                 known.clear()
@@ -104,16 +104,17 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", offsets: bool
             for piece, code in zip(new, encode_pieces(new, add_special_tokens=False)):
                 known[piece] = _packed(code.ids), [start for start, _ in code.offsets] if offsets else []
             ids = {piece: known[piece][0] for piece in pieces}
-            columns = [*(batch.column(c) for c in rest),
+            columns = [*(batch.column(c) for c in own),
                        pa.array([b"".join(map(ids.__getitem__, text)) for text in texts], pa.binary())]
             if offsets:
                 columns.append(pa.array([_starts(text, known) for text in texts], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, [*rest, *added])
+            yield pa.RecordBatch.from_arrays(columns, [*own, *added])
 
-    schema = kept.select(*rest).schema
+    rows = docs.select(*(F.col(c).alias(o) for c, o in zip(rest, own)), F.col(text).alias("text"))
+    schema = rows.select(*own).schema
     for name in added:
         schema = schema.add(name, "binary")
-    return kept.select(*rest, F.col(text).alias("_text")).mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, schema).toDF(*rest, *added)
 
 
 def decode_tokens(rows: DataFrame, ranks: str, tokens: str = "tokens", name: str = "decoded") -> DataFrame:

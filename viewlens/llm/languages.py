@@ -56,7 +56,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     rows_per_language: int = 2000, grams_per_language: int = 8000) -> LanguageFilter:
     """Fit the filters on about ``rows_per_language`` texts of each value of ``lang``.
 
-    Only the learning sample is bounded. Languages are ordered by their
+    A language is known by its ``grams_per_language`` most frequent n-grams,
+    which keeps the filters a fixed size. Only the learning sample is bounded. Languages are ordered by their
     number of rows, so that the more common one wins a tie. Rows without
     language or text are left out.
     """
@@ -72,7 +73,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
             data, offsets = joined(batch.column("text"))
             grams, names = _grams(data), batch.column("lang").to_pylist()
             for name in set(names):
-                own = [grams[a:b - 3] for a, b, n in zip(offsets, offsets[1:], names) if n == name]
+                own = [grams[a:max(a, b - 3)] for a, b, n in zip(offsets, offsets[1:], names) if n == name]
                 found, times = np.unique(np.concatenate(own), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * len(found), pa.string()), pa.array(found.astype(np.int64)),

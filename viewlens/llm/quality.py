@@ -26,7 +26,6 @@ SLOT_BITS = 18
 # Words that insult a person or a thing.
 INSULTS = ["bastard", "clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid",
            "trash", "worthless"]
-MOST_INSULTS = 5000
 # Detectors in the order of their columns: (measure, threshold above which it fires).
 DETECTORS = [("symbols", 0.08), ("marked", 0.3), ("capitals", 0.5), ("repeated", 0.15), ("uniform", 0.9),
              ("insults", 0), ("insults", 1)]
@@ -134,11 +133,11 @@ def train_scorer(texts: list[np.ndarray], bad: np.ndarray, rounds: int = 150,
     return weights, float(own[-1])
 
 
-def toxic_words(labelled: DataFrame, least: int = 6, share: float = 0.95) -> np.ndarray:
+def toxic_words(labelled: DataFrame, least: int = 6, share: float = 0.95, most: int = 5000) -> np.ndarray:
     """Hashes of known insults and of words that labelled texts (text, toxic) use almost only when toxic.
 
     A word counts with ``least`` toxic texts that make up ``share`` of its
-    texts. Texts that share their least three-word shingle are likely copies
+    texts; at most ``most`` of them count. Texts that share their least three-word shingle are likely copies
     and count once, or any word of a much copied toxic text would qualify.
     """
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,41 +155,43 @@ def toxic_words(labelled: DataFrame, least: int = 6, share: float = 0.95) -> np.
               .select("toxic", F.explode("words").alias("word"))
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")))
     found = (counts.where((F.col("toxic") >= least) & (F.col("toxic") >= share * F.col("texts")))
-             .orderBy(F.desc("toxic"), "word").limit(MOST_INSULTS).toPandas())
+             .orderBy(F.desc("toxic"), "word").limit(most).toPandas())
     return np.concatenate([hashes_of(INSULTS, NOT_LETTERS), found["word"].to_numpy(np.int64).view(np.uint64)])
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  labelled_rows: int = 20_000, learning_rows: int = 10_000) -> QualityModel:
+                  labelled_rows: int = 20_000, learning_rows: int = 10_000, insults: int = 5000) -> QualityModel:
     """Fit the detectors' rates on all of ``docs`` and the scorer on about ``learning_rows`` of them.
 
-    Toxic words are learnt from about ``labelled_rows`` texts with a label.
+    Toxic words are learnt from about ``labelled_rows`` texts with a label; the
+    ``insults`` words found in most toxic texts count.
 
     ``labels`` (key, quality, toxic) may cover any part of ``docs``; a text is
     bad when its quality is 0 or it is toxic.
     """
-    known = labels.groupBy(key).agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("double")).alias("known"),
-                                     F.max("toxic").cast("int").alias("toxic"))
+    known = labels.groupBy(F.col(key).alias("labelled")).agg(
+        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("double")).alias("known"),
+        F.max("toxic").cast("int").alias("toxic"))
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     part = known.where(F.col("toxic").isNotNull())
     part = part.sample(min(1.0, labelled_rows / max(part.count(), 1)), seed=5)
-    insults = toxic_words(rows.join(part, F.col("id") == F.col(key)))
+    words = toxic_words(rows.join(part, F.col("id") == F.col("labelled")), most=insults)
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            fired = _fired(measure(*joined(batch.column("text")), insults)[0])
+            fired = _fired(measure(*joined(batch.column("text")), words)[0])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(fired)], ["id", "pattern"])
 
     kind = rows.schema["id"].dataType.simpleString()
     fired = rows.mapInArrow(detect, f"id {kind}, pattern long")
-    counted = (fired.join(known, F.col("id") == F.col(key), "left").groupBy("pattern", "known")
+    counted = (fired.join(known, F.col("id") == F.col("labelled"), "left").groupBy("pattern", "known")
                .agg(F.count("*").alias("times")).toPandas())
     bad, hit, false_alarm = estimate_detectors(counted["pattern"].to_numpy(np.int64), counted["known"].to_numpy(float),
                                                counted["times"].to_numpy(float))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            measures, distinct = measure(*joined(batch.column("text")), insults)
+            measures, distinct = measure(*joined(batch.column("text")), words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_slots(measures, distinct), pa.list_(pa.int32())), pa.array(bad[_fired(measures)])],
                 ["slots", "bad"])
@@ -198,7 +199,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     share = min(1.0, learning_rows / max(counted["times"].sum(), 1))
     sample = rows.sample(share, seed=11).select("text").mapInArrow(describe, "slots array<int>, bad double").toArrow()
     weights, offset = train_scorer([s.values.to_numpy() for s in sample["slots"]], sample["bad"].to_numpy())
-    return QualityModel(insults, bad, hit, false_alarm, weights, offset)
+    return QualityModel(words, bad, hit, false_alarm, weights, offset)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", reject_above: float = 0.5) -> DataFrame:

@@ -14,6 +14,10 @@ are sorted by what precedes them. That shows how far each one agrees with
 another one to the left, so all occurrences of every maximal repeat come out,
 not just neighbours. Copies with the same surroundings are counted, not
 compared, and a group that is too large for one task is split by a longer core.
+
+A passage that a large part of the corpus shares must not end up in one task.
+At most :data:`FREQUENT` cores can each hold more than that fraction of the
+rows. These few are listed, so that their rows are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from viewlens.session import work_root
 from viewlens.sources.tables import read_table
 
 GROUP_ROWS = 4096
+FREQUENT = 1000
+SALTS = 64
 SLICE_BYTES = 1 << 19
 _POSITION = np.uint64((1 << 28) - 1)
 
@@ -110,6 +116,12 @@ def maximal_repeats(left: list[bytes], right: list[bytes]) -> Iterator[tuple[int
             stack.append((depth, start))
 
 
+def _frequent(counted: DataFrame, column: str, times: str) -> list[int]:
+    """The values of ``column`` that hold over 1 / :data:`FREQUENT` of the ``times``, so fewer than that many."""
+    total = counted.agg(F.sum(times)).first()[0] or 0
+    return [row[0] for row in counted.where(F.col(times) > max(total / FREQUENT, GROUP_ROWS)).select(column).collect()]
+
+
 def _split_large(groups: DataFrame, block: int) -> DataFrame:
     """Split groups of more than :data:`GROUP_ROWS` by half blocks with longer cores, again and again."""
     done = None
@@ -125,24 +137,24 @@ def _split_large(groups: DataFrame, block: int) -> DataFrame:
         half = F.lit(block)
         # Windows that start closer to the core share more on its right, the others more on its left.
         near = large.where(F.octet_length("right") >= half).select(
-            "id", F.xxhash64("core", F.lit(0), F.substring("right", 1, block)).alias("core"), "at", "shift",
+            "id", "own", F.xxhash64("core", F.lit(0), F.substring("right", 1, block)).alias("core"), "at", "shift",
             "left", F.expr(f"substring(right, {block + 1})").alias("right"), half.alias("block"))
         far = large.where(F.octet_length("left") >= half).select(
-            "id", F.xxhash64("core", F.lit(1), F.substring("left", -block, block)).alias("core"), "at",
+            "id", "own", F.xxhash64("core", F.lit(1), F.substring("left", -block, block)).alias("core"), "at",
             (F.col("shift") + half).alias("shift"),
             F.substring("left", F.lit(1), F.octet_length("left") - half).alias("left"), "right", half.alias("block"))
         groups = near.union(far)
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, spans): for texts with repeats, the byte ranges covered by windows that start elsewhere too.
+    """(id, own, spans): for texts with repeats, the byte ranges covered by windows that start elsewhere too.
 
-    Ranges may overlap. Texts are compared as UTF-8 bytes; rows that share a
-    key are told apart only by position, so keys should be unique.
+    Ranges may overlap. Texts are compared as UTF-8 bytes. ``own`` is Spark's
+    ``hash`` of the text and tells rows apart that share a key, or have none.
     """
     work_root(docs.sparkSession)
     block = block_size(length)
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("id"), F.hash(text).alias("own"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     names = ["core", "whole", "at", "low", "high"]
 
@@ -150,23 +162,31 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
         for batch in sliced(batches, "text", SLICE_BYTES):
             found = find_cores(*joined(batch.column("text")), length)
             if len(found["row"]):
+                row = pa.array(found["row"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(found["row"])), pa.array(found["core"]), pa.array(found["whole"]),
-                     *(pa.array(found[n].astype(np.int32)) for n in names[2:])], ["id", *names])
-
-    cores = rows.mapInArrow(scan, f"id {kind}, core long, whole long, at int, low int, high int")
-    several = cores.groupBy("core").agg(F.count("*").alias("rows")).where("rows > 1").select("core")
-    shared = cores.join(several, "core").checkpoint()
+                    [batch.column("id").take(row), batch.column("own").take(row), pa.array(found["core"]),
+                     pa.array(found["whole"]), *(pa.array(found[n].astype(np.int32)) for n in names[2:])],
+                    ["id", "own", *names])
+
+    cores = rows.mapInArrow(scan, f"id {kind}, own int, core long, whole long, at int, low int, high int")
+    several = cores.groupBy("core").agg(F.count("*").alias("rows")).where("rows > 1").checkpoint()
+    common = F.col("core").isin(_frequent(several, "core", "rows"))
+    every = F.sequence(F.lit(0), F.when(common, SALTS - 1).otherwise(0))
+    shared = (cores.withColumn("salt", F.when(common, F.pmod(F.hash("id", "own", "at"), F.lit(SALTS))).otherwise(0))
+              .join(several.select("core", F.explode(every).alias("salt")), ["core", "salt"], "left_semi")
+              .drop("salt").checkpoint())
 
     # Equal surroundings: every window of the block is repeated.
-    kinds = shared.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "at")).alias("one"))
-    copied = (shared.join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"])
-              .select("id", F.struct(F.col("low").alias("start"), (F.col("high") + length).alias("end")).alias("span")))
+    kinds = shared.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "own", "at")).alias("one"))
+    twice = kinds.where("copies > 1").select("core", "whole", "copies").checkpoint()
+    common = F.col("whole").isin(_frequent(twice, "whole", "copies"))
+    copied = (shared.where(common).union(shared.where(~common).join(twice, ["core", "whole"], "left_semi").select(shared.columns))
+              .select("id", "own", F.struct(F.col("low").alias("start"), (F.col("high") + length).alias("end")).alias("span")))
 
     # Different surroundings of the same core: compare one occurrence of each.
     varied = shared.groupBy("core").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b").select("core")
-    points = (kinds.join(varied, "core").select("one.id", F.struct("core", "one.at").alias("point"))
-              .groupBy("id").agg(F.collect_list("point").alias("points")))
+    points = (kinds.join(varied, "core").select("one.id", "one.own", F.struct("core", "one.at").alias("point"))
+              .groupBy("id", "own").agg(F.collect_list("point").alias("points")))
     data = F.col("text").cast("binary")
 
     def around(point):
@@ -176,34 +196,48 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
                         F.substring(data, begin + 1, start - begin).alias("left"),
                         F.substring(data, end + 1, F.lit(block - 1)).alias("right"), F.lit(block).alias("block"))
 
-    groups = (rows.join(points, "id").select("id", F.explode(F.transform("points", around)).alias("p"))
-              .select("id", "p.*"))
+    groups = (_joined(rows, points, "inner").select("id", "own", F.explode(F.transform("points", around)).alias("p"))
+              .select("id", "own", "p.*"))
+
+    names = ["id", "own", "start", "end"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in zip(*(c.to_pylist() for c in batch.columns)))
         found = []
-        for _, group in groupby(lines, key=lambda line: (line[1], line[6])):
+        for _, group in groupby(lines, key=lambda line: (line[2], line[7])):
             group = list(group)
-            own = group[0][6]
+            own = group[0][7]
             if own == 1:
-                found += [(line[0], line[2] - line[3], line[2] - line[3] + length) for line in group]
+                found += [(*line[:2], line[3] - line[4], line[3] - line[4] + length) for line in group]
             else:
-                for i, before, after in maximal_repeats([line[4][::-1] for line in group], [line[5] for line in group]):
+                for i, before, after in maximal_repeats([line[5][::-1] for line in group], [line[6] for line in group]):
                     least = max(own - 1 - after, 0)
                     if before >= least:
-                        at = group[i][2] - group[i][3]
-                        found.append((group[i][0], at - min(before, own - 1), at - least + length))
+                        at = group[i][3] - group[i][4]
+                        found.append((*group[i][:2], at - min(before, own - 1), at - least + length))
             if len(found) > 10_000:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), ["id", "start", "end"])
+                yield as_batch(found)
                 found = []
         if found:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), ["id", "start", "end"])
+            yield as_batch(found)
 
-    columns = ["id", "core", "at", "shift", "left", "right", "block"]
+    key_type = rows.limit(0).toArrow().schema.field("id").type
+
+    def as_batch(found: list[tuple]) -> pa.RecordBatch:
+        ids, own, start, end = zip(*found)
+        return pa.RecordBatch.from_arrays([pa.array(ids, key_type), pa.array(own, pa.int32()), pa.array(start), pa.array(end)], names)
+
+    columns = ["id", "own", "core", "at", "shift", "left", "right", "block"]
     compared = (_split_large(groups, block).select(*columns).repartition("core").sortWithinPartitions("core", "block")
-                .mapInArrow(compare, f"id {kind}, start long, end long")
-                .select("id", F.struct(F.col("start").cast("int"), F.col("end").cast("int")).alias("span")))
-    return copied.union(compared).groupBy("id").agg(F.collect_set("span").alias("spans"))
+                .mapInArrow(compare, f"id {kind}, own int, start long, end long")
+                .select("id", "own", F.struct(F.col("start").cast("int"), F.col("end").cast("int")).alias("span")))
+    return copied.union(compared).groupBy("id", "own").agg(F.collect_set("span").alias("spans"))
+
+
+def _joined(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``rows`` (id, own, ...) with the other columns of ``found``; null ids match each other."""
+    found = found.withColumnsRenamed({"id": "_id", "own": "_own"})
+    return rows.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("own") == F.col("_own")), how).drop("_id", "_own")
 
 
 def cut_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
@@ -219,30 +253,36 @@ def cut_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
 
 
 def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``kept`` (binary), the text's bytes outside repeats, and ``n_spans`` cut ranges.
+    """``docs`` with ``kept`` (binary), the text's bytes outside repeats, ``kept_text`` and ``n_spans`` cut ranges.
 
-    All occurrences of a repeat go, the first one too. A null text is empty.
-    Columns of these names are replaced.
+    All occurrences of a repeat go, the first one too. ``kept_text`` leaves out
+    what remains of a character that was cut in two. A null text is empty, and
+    null in ``kept_text``. Columns of these names are replaced.
     """
-    rest = [c for c in docs.columns if c not in ("kept", "n_spans")]
-    spans = repeated_spans(docs, length, key, text).withColumnsRenamed({"id": "_id", "spans": "_spans"})
-    rows = docs.select(*rest).join(spans, F.col(key) == F.col("_id"), "left").drop("_id")
+    added = ["kept", "kept_text", "n_spans"]
+    rest = [c for c in docs.columns if c not in added]
+    own = [f"c{i}" for i in range(len(rest))]  # so that no name can clash
+    rows = docs.select(*(F.col(c).alias(o) for c, o in zip(rest, own)), F.col(key).alias("id"), F.hash(text).alias("own"))
+    rows = _joined(rows, repeated_spans(docs, length, key, text), "left").select(*own, "spans")
+    whole = own[rest.index(text)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, text):
-            done = [cut_spans((t or "").encode(), s or [])
-                    for t, s in zip(batch.column(text).to_pylist(), batch.column("_spans").to_pylist())]
+        for batch in sliced(batches, whole):
+            texts = batch.column(whole).to_pylist()
+            done = [cut_spans((t or "").encode(), s or []) for t, s in zip(texts, batch.column("spans").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), pa.array([k for k, _ in done], pa.binary()),
-                 pa.array([n for _, n in done], pa.int64())], [*rest, "kept", "n_spans"])
+                [*batch.columns[:-1], pa.array([k for k, _ in done], pa.binary()),
+                 pa.array([k.decode("utf-8", "ignore") if n else t for t, (k, n) in zip(texts, done)], pa.string()),
+                 pa.array([n for _, n in done], pa.int64())], [*own, *added])
 
-    return rows.mapInArrow(cut, docs.select(*rest).schema.add("kept", "binary").add("n_spans", "long"))
+    schema = rows.select(*own).schema.add("kept", "binary").add("kept_text", "string").add("n_spans", "long")
+    return rows.mapInArrow(cut, schema).toDF(*rest, *added)
 
 
 def document_repeats(spark: SparkSession, folder: str, length: int = 400) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) after cutting repeats of ``length`` bytes."""
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, text) after cutting repeats of ``length`` bytes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return without_repeats(docs, length).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), F.col("kept_text").alias("text"))

@@ -106,8 +106,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     Columns of these names that ``urls`` already has are replaced.
     """
     added = ("host", "path", "rule", "verdict")
-    rows = (urls.withColumns({"_host": url_host(F.col(url)), "_path": url_path(F.col(url))})
-            .drop(*added).withColumnsRenamed({"_host": "host", "_path": "path"}))
+    rest = [c for c in urls.columns if c not in added]
+    own = [f"c{i}" for i in range(len(rest))]  # so that no name can clash
+    rows = urls.select(*(F.col(c).alias(o) for c, o in zip(rest, own)), url_host(F.col(url)).alias("host"),
+                       url_path(F.col(url)).alias("path"))
     labels, length = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.length("path"))).first()
     # Labels and path characters beyond those of any rule cannot change which rules fit.
     site = F.slice(_reversed(F.col("host")), 1, labels or 0)
@@ -123,7 +125,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
              .agg(F.max_by("top", F.struct(F.length("top.rule"), F.length("_parent"))).alias("top")))
     return (rows.join(found, ["_site", "_start"], "left")
             .withColumns({"rule": F.col("top.rule"), "verdict": F.coalesce("top.verdict", F.lit(default))})
-            .drop("_site", "_start", "top"))
+            .select(*own, *added).toDF(*rest, *added))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
