@@ -8,7 +8,6 @@ Parquet, so that a lost executor costs at most the stage at work.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +28,15 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_id"]), how)
 
 
+def _plain(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns numbered, except those that stages use, so that no name clashes with an added one."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"c{i}" for i, c in enumerate(docs.columns)))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of low quality and toxic ones."""
-    model = learn_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where("kept").select(*docs.columns)
+    model, rows = learn_quality(docs, read_table(spark, folder, "labels")), _plain(docs)
+    return score_quality(rows, model).where("kept").select(*rows.columns).toDF(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,20 +46,13 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur elsewhere too; of a character cut in two, nothing stays."""
-    def text_of(batches):
-        for batch in batches:
-            texts = [bytes(kept).decode("utf-8", "ignore") for kept in batch.column("kept").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
-                                             [*batch.schema.names[:-1], "_text"])
-
-    cut = without_repeats(docs, REPEAT_BYTES)
-    schema = docs.select("*").schema.add("n_spans", "long").add("_text", "string")
-    rows = cut.select(*docs.columns, "n_spans", "kept").mapInArrow(text_of, schema)
-    changed = F.col("n_spans") > 0
-    return rows.select(*(
-        F.when(changed, F.col("_text")).otherwise(F.col("text")).alias("text") if name == "text"
-        else F.when(changed, F.length("_text").cast(docs.schema[name].dataType)).otherwise(F.col(name)).alias(name)
-        if name == "n_chars" else F.col(name) for name in docs.columns))
+    rows = _plain(docs)
+    columns = {own: F.col(own) for own in rows.columns} | {"text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        own = rows.columns[docs.columns.index("n_chars")]
+        size = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        columns[own] = F.when(F.col("n_spans") > 0, size).otherwise(F.col(own))
+    return without_repeats(rows, REPEAT_BYTES).select(*(c.alias(own) for own, c in columns.items())).toDF(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
