@@ -29,14 +29,33 @@ def test_trending_files_round_trip(spark, scratch):
     assert sorted(ours) == sorted(theirs)
 
 
-def test_labelled_csv_round_trip(spark, scratch):
-    table = spark.read.parquet(f"{data_dir('sf0.001')}/img_train.parquet")
-    table.select("label", *images.PIXEL_COLUMNS).write.option("header", "false").csv(f"{scratch}/csv")
-    read = files.read_labelled_csv(spark, f"{scratch}/csv")
-    assert read.count() == table.count()
-    assert read.select("image_id").distinct().count() == table.count()
-    key = F.sha2(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ["label", *images.PIXEL_COLUMNS]]), 256)
-    assert sorted(r[0] for r in read.select(key).collect()) == sorted(r[0] for r in table.select(key).collect())
+def test_labelled_csv_gives_the_images_of_the_tables(spark, scratch):
+    tables = [spark.read.parquet(f"{data_dir('odd')}/img_{name}.parquet") for name in ("train", "test")]
+    for name, table in zip(("train", "test"), tables):
+        table.select("label", *images.PIXEL_COLUMNS).write.csv(f"{scratch}/{name}")
+    got = files.labelled_csv_ingest(spark, f"{scratch}/train", f"{scratch}/test", f"{scratch}/bad")
+    expected = images.labelled_image_ingest(*tables)
+    image = F.xxhash64("split", "label", "features")
+    assert {r[0] for r in got.select(image).collect()} == {r[0] for r in expected.select(image).collect()}
+    assert got.count() == got.select("row_id").distinct().count()
+    assert got.count() + spark.read.parquet(f"{scratch}/bad").count() == sum(table.count() for table in tables)
+
+
+def test_lines_that_are_no_image_are_set_aside(spark, scratch):
+    zeros = ",0" * images.N_PIXELS
+    bad = {"3" + zeros[2:]: "not_an_image", "3" + zeros + ",0": "not_an_image", "x" + zeros: "not_an_image",
+           "3" + zeros[:-1] + "1.5": "not_an_image", "no image": "not_an_image", zeros: "label_null",
+           "10" + zeros: "label_range", "3" + zeros[:-1]: "pixel_null", "3" + zeros[:-1] + "256": "pixel_range"}
+    with open(f"{scratch}/train.csv", "w") as out:
+        out.write("\n".join([*bad, "3" + zeros, "3" + zeros, "", "9" + zeros[:-1] + "255"]))
+    with open(f"{scratch}/test.csv", "w") as out:
+        out.write("3" + zeros)
+    for _ in range(2):  # a second run leaves the same
+        rows = files.labelled_csv_ingest(spark, f"{scratch}/train.csv", f"{scratch}/test.csv", f"{scratch}/bad").collect()
+        assert sorted((r.split, r.label, r.features[-1]) for r in rows) == [
+            ("test", 3, 0.0), ("train", 3, 0.0), ("train", 3, 0.0), ("train", 9, 255.0)]
+        assert len({r.row_id for r in rows}) == 4 and all(len(r.features) == images.N_PIXELS for r in rows)
+        assert {r.line: r.reason for r in spark.read.parquet(f"{scratch}/bad").collect()} == bad
 
 
 def test_jobs_read_raw_files(spark, scratch):

@@ -29,8 +29,10 @@ def valid_split(spark: SparkSession, folder: str, name: str, file: str | None =
     With ``file`` they come from headerless label-first CSV files instead,
     where equal lines are separate images.
     """
-    rows = read_labelled_csv(spark, file) if file else read_table(spark, folder, f"img_{name}")
-    return (images.valid_pixels(rows)
+    if file:
+        return read_labelled_csv(spark, {name: file}).where(F.col("reason").isNull()).select(
+            F.col("row_id").alias("image_id"), "label", F.col("pixels").alias("features"))
+    return (images.valid_pixels(read_table(spark, folder, f"img_{name}"))
             .withColumnRenamed("pixels", "features"))
 
 
@@ -123,6 +125,11 @@ def projected_splits(spark: SparkSession, folder: str, d: int, train_file: str |
                      test_file: str | None = None) -> tuple[DataFrame, DataFrame, object]:
     """Valid train and test images projected on d components, checkpointed."""
     test, train = _checkpointed(spark, folder, train_file, test_file)
+    return project_splits(train, test, d)
+
+
+def project_splits(train: DataFrame, test: DataFrame, d: int) -> tuple[DataFrame, DataFrame, object]:
+    """Both tables projected on d components fitted on ``train``, and the fitted model."""
     model = features.fit_pca(train, d)
     train_p = features.pca_project(model, train, out="features").checkpoint()
     test_p = features.pca_project(model, test, out="features").checkpoint()

@@ -5,17 +5,18 @@
   read whole and split into numbered lines, so record numbers are exact;
   arrived_at is the file's modification time.
 * Headerless labelled-image CSV files (label first, then the pixels) become
-  the image layout (image_id, label, px0..pxN) with a declared schema, so no
-  inference pass runs over the data.
+  labels and pixel arrays with a declared schema, so no inference pass runs
+  over the data. Lines that are no valid image are set aside with a reason.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from viewlens.sources.images import N_PIXELS
+from viewlens.sources.images import N_PIXELS, failed_check, pixel_array
 
 
 def read_trending_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,18 +42,37 @@ def read_trending_files(spark: SparkSession, path: str) -> DataFrame:
                     "arrived_at"))
 
 
-def labelled_csv_schema(n_features: int = N_PIXELS) -> StructType:
-    return StructType([StructField("label", IntegerType(), True)]
-                      + [StructField(f"px{i}", IntegerType(), True) for i in range(n_features)])
+def read_labelled_csv(spark: SparkSession, files: dict[str, str], n_features: int = N_PIXELS) -> DataFrame:
+    """Every line of headerless labelled CSV files: (row_id, split, label, pixels, reason, line).
+
+    ``files`` maps the name of a split to its path. ``reason`` is null for a
+    valid image. ``not_an_image`` marks a line with another number of fields
+    than label and pixels, or with one that is no whole number; the other
+    reasons are those of :func:`~viewlens.sources.images.failed_check`. Such
+    lines come with their text. Blank lines are skipped, equal ones stay
+    separate. The files carry no id, so each row gets a number that no other
+    row of any split has. The table is checkpointed: files are parsed once, and
+    every later use sees the same numbers.
+    """
+    schema = ", ".join(["label int", *(f"px{i} int" for i in range(n_features)), "_line string"])
+    read = spark.read.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
+    rows = reduce(DataFrame.unionByName, (
+        read.csv(path).select(F.lit(split).alias("split"), "label", pixel_array(n=n_features).alias("pixels"), "_line")
+        for split, path in files.items()))
+    reason = F.when(F.col("_line").isNotNull(), "not_an_image").otherwise(failed_check(F.col("label"), F.col("pixels")))
+    fields = F.concat(F.array(F.col("label").cast("string")), F.col("pixels").cast("array<string>"))
+    return (rows.withColumn("reason", reason)
+            .select(F.monotonically_increasing_id().alias("row_id"), "split", "label", "pixels", "reason",
+                    F.when(F.col("reason").isNotNull(), F.coalesce("_line", F.array_join(fields, ",", ""))).alias("line"))
+            .checkpoint())
 
 
-def read_labelled_csv(spark: SparkSession, path: str, n_features: int = N_PIXELS) -> DataFrame:
-    """Headerless labelled CSV as (image_id, label, px0..), ids fixed once.
+def labelled_csv_ingest(spark: SparkSession, train_file: str, test_file: str, quarantine: str) -> DataFrame:
+    """(row_id, split, label, features) of the valid images in two headerless labelled CSV files.
 
-    The files carry no id, so each row gets one that is unique in the table,
-    and the table is checkpointed, so every later use sees the same ids.
+    Writes the other lines to ``quarantine`` as (split, reason, line), replacing what an earlier run left there.
     """
-    rows = (spark.read.schema(labelled_csv_schema(n_features)).option("header", "false")
-            .option("mode", "PERMISSIVE").csv(path))
-    return rows.select(F.monotonically_increasing_id().alias("image_id"), "label",
-                       *[f"px{i}" for i in range(n_features)]).checkpoint()
+    rows = read_labelled_csv(spark, {"train": train_file, "test": test_file})
+    rows.where(F.col("reason").isNotNull()).select("split", "reason", "line").write.mode("overwrite").parquet(quarantine)
+    return rows.where(F.col("reason").isNull()).select(
+        "row_id", "split", "label", F.col("pixels").cast("array<double>").alias("features"))

@@ -30,7 +30,8 @@ def pixel_array(prefix: str = "px", n: int = N_PIXELS) -> Column:
     return F.expr(f"array({', '.join(f'cast({prefix}{i} as int)' for i in range(n))})")
 
 
-def _reason(label: Column, pixels: Column) -> Column:
+def failed_check(label: Column, pixels: Column) -> Column:
+    """The first check that an image fails, or null: label_null, label_range, pixel_null, pixel_range."""
     return (F.when(label.isNull(), F.lit("label_null"))
             .when((label < 0) | (label >= N_CLASSES), F.lit("label_range"))
             .when(F.size(F.array_compact(pixels)) < F.size(pixels), F.lit("pixel_null"))
@@ -40,14 +41,13 @@ def _reason(label: Column, pixels: Column) -> Column:
 def checked_images(images: DataFrame) -> DataFrame:
     """(image_id, label, pixels array<int>, reason) with one row per image_id.
 
-    ``reason`` is null for a valid image, else the first failing check:
-    label_null, label_range, pixel_null, pixel_range.
+    ``reason`` is null for a valid image, else its :func:`failed_check`.
     """
     packed = images.select("image_id", F.col("label").cast("int").alias("label"),
                            pixel_array().alias("pixels"))
     # Copies of an image are identical, so checking before the de-duplicating
     # shuffle gives the same reasons and keeps the work in the scan's tasks.
-    checked = packed.withColumn("reason", _reason(F.col("label"), F.col("pixels")))
+    checked = packed.withColumn("reason", failed_check(F.col("label"), F.col("pixels")))
     return checked.dropDuplicates(["image_id"])
 
 
