@@ -1,6 +1,7 @@
 """Streaming jobs and the incremental load: final results, restarts and replays."""
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -39,6 +40,14 @@ def test_overlap_stream_restarts_and_replays(spark, scratch):
     second = log.where(F.col("ingested_at") >= F.lit("2026-01-15"))
     land(first, ["ingested_at"], landing, 4)
     trending_stream.trending_stream_overlap(spark, landing, out, "GB", "US", 2)
+    # The result is there after every run, and a batch that ran but was not recorded as done runs again.
+    so_far = sorted(overlap.category_overlap(first, "GB", "US").collect())
+    assert sorted(trending_stream.overlap_result(spark, out).collect()) == so_far
+    last = max(int(os.path.basename(path)) for path in glob.glob(f"{out}/_checkpoint/commits/[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{out}/_checkpoint/commits/{name}")
+    trending_stream.trending_stream_overlap(spark, landing, out, "GB", "US", 2)
+    assert sorted(trending_stream.overlap_result(spark, out).collect()) == so_far
     land(second, ["ingested_at"], landing, 4)
     land(first.limit(50), ["ingested_at"], landing, 1)   # repeated rows in a later batch
     trending_stream.trending_stream_overlap(spark, landing, out, "GB", "US", 2)
@@ -80,6 +89,23 @@ def test_daily_counts_stream_closes_days_once(spark, scratch):
     assert set(keys) == should_close
 
 
+def test_closed_days_do_not_depend_on_the_batches(spark, scratch):
+    # Made up for the test: the only row that closes 1 January is itself too late.
+    rows = [("a", "2026-01-01", "2026-01-02 00:00:00", " GB"), ("a", "2026-01-01", "2026-01-03 00:00:00", "GB"),
+            ("b", "2026-01-01", "2026-01-04 00:00:00", "GB"), ("c", "2025-12-01", "2026-01-04 00:00:01", "US"),
+            ("d", "2026-01-01", "2026-01-04 12:00:00", "GB"), ("d", "2026-01-02", "2026-01-04 13:00:00", "GB")]
+    log = spark.createDataFrame(rows, "video_id string, trending_date string, ingested_at string, country string").withColumns(
+        {"trending_date": F.to_date("trending_date"), "ingested_at": F.to_timestamp("ingested_at")})
+    for name, files in (("one", 1), ("many", 6)):
+        landing = f"{scratch}/{name}"
+        os.makedirs(landing)
+        land(log, ["ingested_at"], landing, files)
+        for _ in range(2):
+            trending_stream.daily_trending_counts_stream(spark, landing, f"{scratch}/out-{name}", 1)
+        got = [tuple(r) for r in trending_stream.closed_days_report(spark, f"{scratch}/out-{name}").collect()]
+        assert got == [(dt.date(2026, 1, 1), "GB", 3, 2, 4, 3)]
+
+
 def test_ingest_stream_and_incremental_load_agree(spark, scratch):
     folder = data_dir("sf0.001")
     lines = spark.read.parquet(f"{folder}/trend_lines.parquet")

@@ -182,3 +182,15 @@ FROM (SELECT trending_date, {duck_trim('country')} AS country, {duck_trim('video
       WHERE epoch_us(ingested_at) - epoch_us(trending_date::TIMESTAMP) <= 72 * 3600e6)
 GROUP BY ALL
 """
+
+DAILY_TRENDING_CLOSED_DAYS_SQL = f"""
+WITH rows AS (
+    SELECT trending_date, {duck_trim('country')} AS country, {duck_trim('video_id')} AS video_id,
+           epoch_us(ingested_at) - epoch_us(trending_date::TIMESTAMP) <= 72 * 3600e6 AS in_time,
+           epoch_us(trending_date::TIMESTAMP) + 72 * 3600e6 < (SELECT max(epoch_us(ingested_at)) FROM trend_log) AS closed
+    FROM trend_log)
+SELECT trending_date, country, count(*) FILTER (in_time) AS appearances,
+       count(DISTINCT video_id) FILTER (in_time) AS videos, count(*) AS all_appearances,
+       count(DISTINCT video_id) AS all_videos
+FROM rows WHERE closed GROUP BY ALL HAVING count(*) FILTER (in_time) > 0
+"""

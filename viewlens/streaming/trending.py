@@ -14,7 +14,8 @@ from viewlens.functions.text import java_trim
 from viewlens.operators import growth, overlap, trendlog
 from viewlens.sources import trending as lines_reader
 from viewlens.sources.sinks import SnapshotTable
-from viewlens.streaming.common import file_stream, read_batches, run_batches, write_batch
+from viewlens.streaming.common import (add_to_totals, file_stream, read_batches, read_totals, run_batches,
+                                       write_batch)
 
 TREND_LOG_SCHEMA = (
     "video_id string, trending_date date, title string, channel_title string, category_id int, "
@@ -26,7 +27,7 @@ TREND_LINES_SCHEMA = "source_file string, line_no int, line string, arrived_at t
 RECORD_SCHEMA = ("source_file string, line_no int, video_id string, trending_date date, "
                  "category string, views bigint, country string, arrived_at timestamp")
 QUARANTINE_SCHEMA = "source_file string, line_no int, line string, arrived_at timestamp"
-MEMBERSHIP_SCHEMA = "category string, video_id string, in_a int, in_b int"
+OVERLAP_SCHEMA = "category string, total bigint, shared bigint"
 FIRST_TWO_SCHEMA = "country string, video_id string, trending_date date, views bigint"
 DAILY_SCHEMA = "trending_date date, country string, appearances bigint, videos bigint"
 
@@ -65,37 +66,37 @@ def quarantined_lines(spark: SparkSession, out_root: str) -> DataFrame:
 
 def trending_stream_overlap(spark: SparkSession, landing: str, out_root: str, a: str, b: str,
                             max_files_per_trigger: int | None = None, until_done: bool = True):
-    """Keep per-(category, video) membership flags of A and B as rows stream in.
+    """Keep the category overlap of A and B up to date; each batch writes the new totals.
 
-    Each batch appends its own flags; flags only ever turn on, so the
-    current overlap is the max over all batches, whatever their order and
-    however often a batch is replayed.
+    Spark's state store holds, per category and video, when it was first seen
+    in A and in B, and its latest time. Times are those of batches, which a
+    replayed batch keeps. A batch gets the videos that it touched. One whose first
+    time is also its latest is new, so it adds to the totals; repeated rows add
+    nothing. The cost of a batch depends on its own rows, not on earlier ones.
     """
     if a == b:
         raise ValueError("countries A and B must differ")
-    flags = f"{out_root}/flags"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = overlap.country_pair_filter(batch, a, b).where(F.col("category").isNotNull())
-        per_video = (keys.groupBy("category", "video_id")
-                     .agg(F.max((F.col("country") == a).cast("int")).alias("in_a"),
-                          F.max((F.col("country") == b).cast("int")).alias("in_b")))
-        write_batch(per_video, flags, batch_id)
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        new_in_a = F.coalesce(F.col("in_a") == F.col("latest"), F.lit(False))
+        both = F.when(F.col("in_a").isNotNull() & F.col("in_b").isNotNull(), F.greatest("in_a", "in_b"))
+        new_in_both = F.coalesce(both == F.col("latest"), F.lit(False))
+        changes = touched.groupBy("category").agg(F.sum(new_in_a.cast("long")).alias("total"),
+                                                  F.sum(new_in_both.cast("long")).alias("shared"))
+        add_to_totals(changes, f"{out_root}/totals", OVERLAP_SCHEMA, "category", batch_id)
 
-    stream = file_stream(spark, landing, TREND_LOG_SCHEMA, max_files_per_trigger)
-    return run_batches(stream, handle, f"{out_root}/_checkpoint", until_done)
+    rows = overlap.country_pair_filter(file_stream(spark, landing, TREND_LOG_SCHEMA, max_files_per_trigger), a, b)
+    seen = rows.where(F.col("category").isNotNull()).withColumn("now", F.current_timestamp())
+    touched = seen.groupBy("category", "video_id").agg(
+        F.min(F.when(F.col("country") == a, F.col("now"))).alias("in_a"),
+        F.min(F.when(F.col("country") == b, F.col("now"))).alias("in_b"), F.max("now").alias("latest"))
+    return run_batches(touched, handle, f"{out_root}/_checkpoint", until_done, output_mode="update")
 
 
 def overlap_result(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current category overlap from the accumulated flags."""
-    flags = read_batches(spark, f"{out_root}/flags", MEMBERSHIP_SCHEMA)
-    per_video = flags.groupBy("category", "video_id").agg(F.max("in_a").alias("in_a"),
-                                                          F.max("in_b").alias("in_b"))
-    return (per_video.groupBy("category")
-            .agg(F.sum("in_a").cast("bigint").alias("total"),
-                 F.sum(F.col("in_a") * F.col("in_b")).cast("bigint").alias("shared"))
-            .select("category", "total", "shared",
-                    overlap.overlap_pct(F.col("total"), F.col("shared")).alias("pct")))
+    """Category overlap as of the latest batch."""
+    return read_totals(spark, f"{out_root}/totals", OVERLAP_SCHEMA).withColumn(
+        "pct", overlap.overlap_pct(F.col("total"), F.col("shared")))
 
 
 # ---- growth ----------------------------------------------------------------
@@ -140,14 +141,15 @@ def growth_result(spark: SparkSession, out_root: str,
 
 # ---- daily counts ------------------------------------------------------------
 
-PARTIAL_SCHEMA = "country string, video_id string, n bigint, trending_date date"
+PARTIAL_SCHEMA = "country string, video_id string, n bigint, n_all bigint, trending_date date"
 MARK_SCHEMA = "max_ingested timestamp"
 _HOUR_MICROS = 3_600_000_000
 _DAY_MICROS = 86_400_000_000
 
 
 def _daily_from(partials: DataFrame) -> DataFrame:
-    per_video = partials.groupBy("trending_date", "country", "video_id").agg(F.sum("n").alias("n"))
+    """Per day and country, the rows and distinct videos that arrived in time, if there are any."""
+    per_video = partials.where("n > 0").groupBy("trending_date", "country", "video_id").agg(F.sum("n").alias("n"))
     return (per_video.groupBy("trending_date", "country")
             .agg(F.sum("n").cast("bigint").alias("appearances"),
                  F.count(F.lit(1)).cast("bigint").alias("videos")))
@@ -158,8 +160,8 @@ def daily_trending_counts_stream(spark: SparkSession, landing: str, out_root: st
                                  until_done: bool = True, allowed_hours: int = 72):
     """Per (trending_date, country): rows and distinct videos, each day emitted once closed.
 
-    Rows later than ``allowed_hours`` after the start of their day are
-    dropped. Each batch appends its per-(day, country, video) counts to a
+    Rows later than ``allowed_hours`` after the start of their day do not
+    count. Each batch appends its per-(day, country, video) counts to a
     log partitioned by day, and its latest ingestion time to a one-row mark.
     A day is closed once the latest ingestion time seen passes the day's
     start plus ``allowed_hours`` (no on-time row can reach it after that, as
@@ -172,15 +174,14 @@ def daily_trending_counts_stream(spark: SparkSession, landing: str, out_root: st
     marks_root = f"{out_root}/marks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(~trendlog.is_too_late(F.col("trending_date"), F.col("ingested_at"),
-                                                  allowed_hours))
-                .select("trending_date", java_trim_col("country"), java_trim_col("video_id"),
-                        "ingested_at"))
-        partial = (rows.groupBy("trending_date", "country", "video_id")
-                   .agg(F.count(F.lit(1)).alias("n"))).persist()
+        in_time = ~trendlog.is_too_late(F.col("trending_date"), F.col("ingested_at"), allowed_hours)
+        partial = (batch.select("trending_date", java_trim_col("country"), java_trim_col("video_id"),
+                                in_time.cast("long").alias("in_time"))
+                   .groupBy("trending_date", "country", "video_id")
+                   .agg(F.sum("in_time").alias("n"), F.count(F.lit(1)).alias("n_all"))).persist()
         write_batch(partial, log_root, batch_id, partition_by=["trending_date"])
-        latest = rows.agg(F.max("ingested_at").alias("max_ingested"))
-        write_batch(latest, marks_root, batch_id)
+        # A late row tells the time as well as any other.
+        write_batch(batch.agg(F.max("ingested_at").alias("max_ingested")), marks_root, batch_id)
         partial.unpersist()
         marks = read_batches(spark, marks_root, MARK_SCHEMA, keep_batch=True)
         bounds = marks.agg(
@@ -223,6 +224,18 @@ def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
     return read_batches(spark, f"{out_root}/closed", DAILY_SCHEMA)
 
 
+def closed_days_report(spark: SparkSession, out_root: str) -> DataFrame:
+    """Each closed day's counts as emitted, next to those over the whole stream with late rows included.
+
+    (trending_date, country, appearances, videos, all_appearances, all_videos)
+    """
+    every = (read_batches(spark, f"{out_root}/partials", PARTIAL_SCHEMA)
+             .groupBy("trending_date", "country", "video_id").agg(F.sum("n_all").alias("n_all"))
+             .groupBy("trending_date", "country").agg(F.sum("n_all").alias("all_appearances"),
+                                                      F.count("*").alias("all_videos")))
+    return closed_days(spark, out_root).join(every, ["trending_date", "country"])
+
+
 def java_trim_col(name: str):
     return java_trim(name).alias(name)
 
