@@ -155,6 +155,37 @@ _T = f"""
   FROM trend_log WHERE views IS NOT NULL
 """
 
+def monthly_view_gain_report(trending: DataFrame) -> DataFrame:
+    """(month, country, category, videos, gain) with subtotals, whose left-out column is null.
+
+    Views are cumulative, so a video gains its largest less its smallest views
+    within a month, country and category. Country codes are compared in upper
+    case. Rows without views or category, and those that a spreadsheet
+    error left with the id ``#NAME?``, are ignored.
+    """
+    rows = trending.select(
+        F.trunc("trending_date", "month").alias("month"), F.upper(java_trim("country")).alias("country"),
+        java_trim("category").alias("category"), java_trim("video_id").alias("video_id"), "views"
+    ).where("views is not null and category is not null and video_id != '#NAME?'")
+    gains = (rows.groupBy("month", "country", "category", "video_id")
+             .agg((F.max("views") - F.min("views")).alias("gain")))
+    month, country, category = F.col("month"), F.col("country"), F.col("category")
+    levels = [[month, country, category], [month, country], [month, category], [month]]
+    return (gains.groupingSets(levels, month, country, category)
+            .agg(F.countDistinct("video_id").alias("videos"), F.sum("gain").alias("gain"))
+            .select("month", "country", "category", "videos", "gain"))
+
+
+MONTHLY_VIEW_GAIN_REPORT_SQL = f"""
+WITH gains AS (
+  SELECT date_trunc('month', trending_date)::DATE AS month, upper({duck_trim('country')}) AS country,
+         {duck_trim('category')} AS category, {duck_trim('video_id')} AS video_id, max(views) - min(views) AS gain
+  FROM trend_log WHERE views IS NOT NULL AND category IS NOT NULL AND {duck_trim('video_id')} <> '#NAME?' GROUP BY ALL)
+SELECT month, country, category, count(DISTINCT video_id) AS videos, sum(gain)::BIGINT AS gain
+FROM gains GROUP BY GROUPING SETS ((month, country, category), (month, country), (month, category), (month))
+"""
+
+
 APPEARANCE_COUNTS_SQL = f"SELECT country, video_id, count(*) AS n FROM ({_T}) GROUP BY ALL"
 
 REPEAT_TRENDING_FILTER_SQL = APPEARANCE_COUNTS_SQL + " HAVING count(*) >= 2"

@@ -13,7 +13,7 @@ categories seen only in B survive with total 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.numeric import round_half_up
@@ -83,6 +83,32 @@ def category_overlap(trending: DataFrame, a: str, b: str) -> DataFrame:
                     overlap_pct(F.col("total"), F.col("shared")).alias("pct")))
 
 
+def overlap_country_pair_top(trending: DataFrame, top: int = 10) -> DataFrame:
+    """(category, rank, country_a, country_b, total, shared, pct): per category the pairs that overlap most.
+
+    Country codes are compared in upper case. Pairs are ordered by the exact
+    share of country A's videos that B has too, then by larger total, then by
+    code. Pairs without a shared video are left out.
+    """
+    keys = (trimmed_keys(trending).where(F.col("category").isNotNull())
+            .select("category", F.upper("country").alias("country"), "video_id"))
+    sets = (keys.groupBy("category", "video_id").agg(F.array_sort(F.collect_set("country")).alias("countries"))
+            .groupBy("category", "countries").agg(F.count(F.lit(1)).alias("n")))
+    totals = (sets.select("category", "n", F.explode("countries").alias("country_a"))
+              .groupBy("category", "country_a").agg(F.sum("n").alias("total")))
+    shared = (sets.where(F.size("countries") > 1)
+              .select("category", "n", F.explode("countries").alias("country_a"), "countries")
+              .select("category", "n", "country_a", F.explode("countries").alias("country_b"))
+              .where("country_a != country_b")
+              .groupBy("category", "country_a", "country_b").agg(F.sum("n").alias("shared")))
+    order = Window.partitionBy("category").orderBy(F.desc(F.col("shared") / F.col("total")), F.desc("total"),
+                                                   "country_a", "country_b")
+    return (shared.join(totals, ["category", "country_a"]).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= top)
+            .select("category", "rank", "country_a", "country_b", "total", "shared",
+                    overlap_pct(F.col("total"), F.col("shared")).alias("pct")))
+
+
 def overlap_all_country_pairs(trending: DataFrame, max_broadcast_countries: int = 10_000) -> DataFrame:
     """category_overlap for every ordered pair of different countries at once.
 
@@ -191,3 +217,20 @@ FROM grid g
 LEFT JOIN tot ON tot.category = g.category AND tot.country = g.country_a
 LEFT JOIN sh ON sh.category = g.category AND sh.country_a = g.country_a AND sh.country_b = g.country_b
 """
+
+OVERLAP_COUNTRY_PAIR_TOP_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT {duck_trim('category')} AS category, upper({duck_trim('country')}) AS country,
+         {duck_trim('video_id')} AS video_id
+  FROM trend_log WHERE category IS NOT NULL),
+tot AS (SELECT category, country, count(*) AS total FROM t GROUP BY ALL),
+sh AS (
+  SELECT x.category, x.country AS country_a, y.country AS country_b, count(*) AS shared
+  FROM t x JOIN t y ON x.category = y.category AND x.video_id = y.video_id AND x.country <> y.country GROUP BY ALL),
+ranked AS (
+  SELECT sh.*, total, row_number() OVER (PARTITION BY sh.category
+                                         ORDER BY shared / total DESC, total DESC, country_a, country_b) AS rank
+  FROM sh JOIN tot ON tot.category = sh.category AND tot.country = sh.country_a)
+SELECT category, rank, country_a, country_b, total, shared, round(100.0 * shared / total, 1) AS pct
+FROM ranked WHERE rank <= 10
+"""

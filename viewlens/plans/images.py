@@ -148,10 +148,10 @@ def prediction_label_pairs(spark: SparkSession, folder: str, k: int = K) -> Data
     return scored.select("image_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
 
 
-def prediction_lines(scored: DataFrame) -> DataFrame:
-    """'prediction: <p>  test label: <t>' (two spaces) per scored image."""
+def prediction_lines(scored: DataFrame, *kept: str) -> DataFrame:
+    """'prediction: <p>  test label: <t>' (two spaces) per scored image, with the columns ``kept``."""
     line = F.format_string("prediction: %d  test label: %d", F.col("prediction"), F.col("label"))
-    return scored.select("image_id", line.alias("line"))
+    return scored.select("image_id", *kept, line.alias("line"))
 
 
 def prediction_report(spark: SparkSession, folder: str, output: str | None = None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import growth, overlap, sketches, trendlog
+from viewlens.operators import growth, history, overlap, sketches, trendlog
 from viewlens.session import fresh_dir
 from viewlens.sources import trending as lines_reader
 from viewlens.sources.sinks import SnapshotTable, write_text_lines
@@ -68,6 +68,10 @@ def overlap_all_country_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return overlap.overlap_all_country_pairs(_log(spark, folder))
 
 
+def overlap_country_pair_top(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    return overlap.overlap_country_pair_top(_log(spark, folder), top)
+
+
 def overlap_report_lines(result: DataFrame, b: str) -> DataFrame:
     """'<category>\\t; total: <n> ; <p.p>% in <B>' for each category_overlap row."""
     line = F.format_string(f"%s\t; total: %d ; %.1f%% in {b.replace('%', '%%')}",
@@ -222,6 +226,15 @@ def trend_log_upsert(spark: SparkSession, folder: str, table_root: str | None =
     return merge_latest(spark, table_root, _log(spark, folder))
 
 
+def trend_log_history(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Merge the trending log into the history table of view counts at ``table_root``, by default a new one."""
+    return history.merge_history(spark, table_root or fresh_dir(spark, "trend_log_history"), _log(spark, folder))
+
+
+def monthly_view_gain_report(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.monthly_view_gain_report(_log(spark, folder))
+
+
 def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
     return trendlog.late_arrival_summary(_log(spark, folder))
 
