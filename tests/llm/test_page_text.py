@@ -39,6 +39,35 @@ def test_names_around_the_article_keep_it():
     assert main_text("<nav>Menu</nav>", None) == ""
 
 
+def test_names_of_parts_inside_the_article():
+    # Made up for the test, after names that common site software gives.
+    text = "The article has more words than what stands around it, and then some more."
+    chrome = ("post-comments comments-area comments-section article-comments cookie-banner-wrapper "
+              "cookie-notice cookie-consent-container entry-share post-share-buttons social-links article-social "
+              "related-posts post-related newsletter-box inline-newsletter ad-wrapper ad_container ads advertisement "
+              "sponsored-links left-sidebar post-navigation main-menu mobile-menu breadcrumb breadcrumbs-container "
+              "page-footer entry-footer promo-box footer-widget site-nav popup-inner subscribe-panel")
+    own = ("content post-content entry-content no-sidebar has-sidebar comments-open text-widget elementor-widget-text "
+           "editor-notice wp-block-group story-body section-inner advance navigate-text menu-free-text ad-free-reading "
+           "wp-block-media-text columns is-style-banner with-comments")
+    for name in chrome.split():
+        assert main_text(f'<article><p>{text}</p><div class="{name}">Part</div></article>', None) == text, name
+    for name in own.split():
+        assert main_text(f'<article><p>{text}</p><div class="{name}">Part</div></article>', None) == f"{text}\n\nPart", name
+
+
+def test_articles_keep_what_they_share_and_their_headers(spark):
+    page = ("<html><body><div class='top'>Site name</div><article><div><section><div><div><header><h1>Title {0}</h1></header>"
+            "</div></div></section></div><div class='lead'>This is part of a series.</div><p>Text {0}</p></article></body></html>")
+    long = " ".join(f"class{i}" for i in range(40))
+    parts = f"<html><body><div class='{long} a'>Same on all pages</div><div class='{long} b'>Own long text of page {{0}}</div></body></html>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in (1, 2)] + [(i, "http://b.example/", parts.format(i)) for i in (3, 4)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        1: "Title 1\n\nThis is part of a series.\n\nText 1", 2: "Title 2\n\nThis is part of a series.\n\nText 2",
+        3: "Own long text of page 3", 4: "Own long text of page 4"}
+
+
 def test_all_slots_of_a_host(spark):
     # Made up for the test: two kinds of pages; those of the second also hold a slot of the first.
     first = ('<html><body><h1>Title {0}</h1><div class="hello">Welcome!</div><div class="intro">Intro {0}</div>'

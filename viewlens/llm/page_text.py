@@ -40,9 +40,15 @@ CHROME_TAGS = {"nav", "aside", "footer", "form"}
 CHROME_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                 "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                 "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
-# Words that may stand beside them in a name, as in "site-footer"; "no-sidebar" marks nothing.
+# Words that may stand beside them in a name, as in "site-footer".
 NEUTRAL_WORDS = {"", "area", "bar", "block", "bottom", "box", "buttons", "left", "links", "list", "main", "page", "posts",
-                 "primary", "right", "secondary", "section", "site", "top"}
+                 "primary", "right", "secondary", "section", "site", "top", "container", "group", "holder", "inner", "item",
+                 "panel", "wrap", "wrapper"}
+# Chrome words that often stand in names beside any other, as in "post-comments" or "entry-share", and then decide if
+# only neutral words follow. The rest also name parts of articles, as in "text-widget" or "editor-notice".
+DECIDING_WORDS = CHROME_WORDS - {"ad", "ads", "banner", "notice", "widget"}
+# First words of names that describe the page's layout, as in "no-sidebar" or "has-menu".
+LAYOUT_WORDS = {"has", "hide", "is", "no", "not", "show", "with", "without"}
 # Parts that often are longer than the article itself.
 LONG_CHROME = {"comment", "comments", "footer", "menu", "nav", "navbar", "navigation"}
 # Hosts whose templates are sent to all executors, a few hundred bytes each; more are joined by a shuffle.
@@ -57,12 +63,16 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 @dataclass(slots=True)
 class Section:
-    """A sectioning element; ``size`` counts the characters in it, and ``marks`` say why it may be chrome."""
+    """A sectioning element; ``size`` counts the characters in it, and ``marks`` say why it may be chrome.
+
+    ``article`` tells whether it is, or lies in, an article or main element.
+    """
 
     tag: str
     role: int
     parent: Section | None
     marks: set[str]
+    article: bool
     size: int = 0
     chrome: bool = False
 
@@ -75,14 +85,19 @@ class Section:
 
 
 def _marks(tag: str, names: str, inside: bool) -> set[str]:
-    """Chrome words of the tag and of names that say nothing else."""
+    """Chrome words of the tag and of names that say nothing else, or end in such a word."""
     if tag in ("html", "body"):
         return set()
     found = {tag} if tag in CHROME_TAGS or tag == "header" and not inside else set()
     for name in names.split():
-        words = set(re.split(r"[^a-z]+", name))
-        if words - CHROME_WORDS <= NEUTRAL_WORDS:
-            found |= words & CHROME_WORDS
+        words = re.split(r"[^a-z]+", name)
+        if words[0] in LAYOUT_WORDS:
+            continue
+        telling = [word for word in words if word not in NEUTRAL_WORDS]
+        if CHROME_WORDS.issuperset(telling):
+            found.update(telling)
+        elif telling[-1] in DECIDING_WORDS:
+            found.add(telling[-1])
     return found
 
 
@@ -144,10 +159,10 @@ def read_page(page: str) -> tuple[list[Section], list[tuple[str | None, Section
                         break
             elif tag in SECTIONS:
                 names = " ".join("".join(found) for found in _NAMES.findall(mark[4])).lower()
-                inside = any(s.tag in ("article", "main") for s in stack[-3:])
                 parent = stack[-1] if stack else None
-                role = crc32(f"{tag} {names}"[:100].encode(), parent.role if parent else 0)
-                stack.append(Section(tag, role, parent, _marks(tag, names, inside)))
+                inside = bool(parent and parent.article)
+                role = crc32(f"{tag} {names}".encode(), parent.role if parent else 0)
+                stack.append(Section(tag, role, parent, _marks(tag, names, inside), inside or tag in ("article", "main")))
                 sections.append(stack[-1])
                 opened[tag] += 1
     if at < len(page):
@@ -173,6 +188,7 @@ def page_roles(page: str) -> dict[int, list]:
 def main_text(page: str, fixed: Collection[int] | None) -> str:
     """Blocks outside chrome and outside the roles ``fixed``, joined by empty lines.
 
+    Parts of an article stay, even if all pages of the host have them.
     If fixed parts are most of the text, as on copies of one page, they stay.
     Where all is chrome, only navigation, asides and footers go.
     """
@@ -190,7 +206,7 @@ def main_text(page: str, fixed: Collection[int] | None) -> str:
     plain = joined_blocks(lambda s: not (s and s.chrome))
     if plain and fixed:
         roles = frozenset(fixed)
-        slots = joined_blocks(lambda s: not (s and (s.chrome or s.role in roles)))
+        slots = joined_blocks(lambda s: not (s and (s.chrome or s.role in roles and not s.article)))
         return slots if 2 * len(slots) >= len(plain) else plain
     return plain or joined_blocks(lambda s: not s or all(a.tag not in ("nav", "aside", "footer") for a in s.around()))
 
