@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
-from viewlens.operators import features
+from viewlens.operators import classify, features
 from viewlens.plans import images, models
 
 
@@ -51,6 +51,18 @@ def test_classifier_accuracy_floor(spark, job):
     assert acc >= 0.7
 
 
+def test_penalty_is_chosen_on_training_images_and_the_saved_model_is_scored(spark, scratch):
+    folder = data_dir("sf0.01")
+    rows = models.logreg_tuning_job(spark, folder, f"{scratch}/model").collect()
+    assert [(r.reg, r.l1_share) for r in rows] == [(0.0, 0.0), (0.1, 0.0), (0.1, 1.0)]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].cv_accuracy == max(r.cv_accuracy for r in rows)
+    assert chosen[0].test_accuracy >= 0.7 and all(r.test_accuracy is None for r in rows if not r.chosen)
+    test = images.valid_split(spark, folder, "test")
+    right = classify.apply_saved_logreg(f"{scratch}/model", test).where("label = prediction").count()
+    assert right == round(chosen[0].test_accuracy * test.count())
+
+
 def test_mlp_checks_topology(spark):
     with pytest.raises(ValueError):
         models.mlp_classify(spark, data_dir("sf0.001"), "100,50,10")
