@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, data_dir, duck_rows
-from viewlens.operators import growth, history, overlap, sketches, trendlog
+from viewlens.operators import growth, history, label_review, overlap, revisions, sketches, tags, trendlog
 from viewlens.plans import evaluation, images, trending
 from viewlens.sources import images as image_source
 from viewlens.sources import trending as lines
@@ -31,6 +31,10 @@ CASES = [
     (trending.trend_log_history, history.TREND_LOG_HISTORY_SQL),
     (trending.monthly_view_gain_report, growth.MONTHLY_VIEW_GAIN_REPORT_SQL),
     (trending.overlap_country_pair_top, overlap.OVERLAP_COUNTRY_PAIR_TOP_SQL),
+    (trending.removed_video_purge, trendlog.REMOVED_VIDEO_PURGE_SQL),
+    (trending.growth_report_revisions, revisions.GROWTH_REPORT_REVISIONS_SQL),
+    (trending.tag_pair_associations, tags.TAG_PAIR_ASSOCIATIONS_SQL),
+    (images.training_label_review, label_review.LABEL_REVIEW_SQL),
     (trending.late_arrival_summary, trendlog.LATE_ARRIVAL_SUMMARY_SQL),
     (trending.trending_days_per_video, trendlog.TRENDING_DAYS_PER_VIDEO_SQL),
     (trending.trend_propagation_lag, trendlog.TREND_PROPAGATION_LAG_SQL),

@@ -64,6 +64,16 @@ def csv_line_is_valid(line: Column, n_fields: int) -> Column:
     return line.rlike(pattern)
 
 
+def csv_is_well_formed(line: Column) -> Column:
+    """True when ``line`` is any number of well-formed CSV fields."""
+    return line.rlike(f"^{_FIELD}(?:,{_FIELD})*+\\z")
+
+
+def csv_ends_in_open_quote(line: Column) -> Column:
+    """True when ``line`` is well-formed CSV fields and then a quoted field without its closing quote."""
+    return line.rlike(f'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\\z')
+
+
 def csv_fields(line: Column) -> Column:
     """Raw field texts of a line already checked by :func:`csv_line_is_valid`."""
     return F.regexp_extract_all(F.concat(_lit(","), line),

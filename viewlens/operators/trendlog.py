@@ -78,6 +78,19 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
                                     if c not in CURATED_KEY]))
 
 
+def without_removed(curated: DataFrame, trending: DataFrame) -> DataFrame:
+    """Curated rows of videos that haven't been taken down, over all countries and days.
+
+    A video is taken down when ``video_error_or_removed`` is true in its latest
+    row by trending day, then time of ingestion. Of several latest rows one
+    true flag is enough; null counts as false.
+    """
+    flag = F.coalesce("video_error_or_removed", F.lit(False)).alias("flag")
+    latest = (trending.groupBy(java_trim("video_id").alias("video_id"))
+              .agg(F.max(F.struct("trending_date", "ingested_at", flag)).alias("last")))
+    return curated.join(latest.where("last.flag").select("video_id"), "video_id", "left_anti").select(*curated.columns)
+
+
 def late_arrival_summary(trending: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per country: rows, rows later than ``hours``, their share and the worst delay."""
     delay = delay_micros(F.col("trending_date"), F.col("ingested_at"))
@@ -149,6 +162,15 @@ FROM (
 WHERE rn = 1
 """
 
+REMOVED_VIDEO_PURGE_SQL = f"""
+WITH ranked AS (
+  SELECT {duck_trim('video_id')} AS video_id, coalesce(video_error_or_removed, false) AS flag,
+         rank() OVER (PARTITION BY {duck_trim('video_id')} ORDER BY trending_date DESC, ingested_at DESC) AS place
+  FROM trend_log)
+SELECT * FROM ({TREND_LOG_UPSERT_SQL})
+WHERE video_id NOT IN (SELECT video_id FROM ranked WHERE place = 1 AND flag AND video_id IS NOT NULL)
+"""
+
 LATE_ARRIVAL_SUMMARY_SQL = f"""
 SELECT country, count(*) AS n,
        count(*) FILTER (WHERE delay > 72 * 3600e6) AS n_late,

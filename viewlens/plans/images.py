@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import features, knn
+from viewlens.operators import features, knn, label_review
 from viewlens.session import fresh_dir
 from viewlens.sources import images
 from viewlens.sources.files import read_labelled_csv
@@ -69,6 +69,11 @@ def train_test_leakage(spark: SparkSession, folder: str) -> DataFrame:
             .select("test_id", "train_id"))
 
 
+def training_label_review(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Training images whose label the most similar other images contradict, or that have no possible one."""
+    return label_review.label_review(_train(spark, folder), k)
+
+
 # ---- PCA -------------------------------------------------------------------
 
 def pca_project(spark: SparkSession, folder: str, d: int = PCA_DIMS) -> DataFrame:

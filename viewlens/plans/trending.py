@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import growth, history, overlap, sketches, trendlog
+from viewlens.operators import forecast, growth, history, overlap, revisions, sketches, tags, trendlog
 from viewlens.session import fresh_dir
 from viewlens.sources import trending as lines_reader
 from viewlens.sources.sinks import SnapshotTable, write_text_lines
 from viewlens.sources.files import read_trending_files
+from viewlens.sources.multiline import multiline_records
 from viewlens.sources.tables import read_spread, read_table, spread
 
 COUNTRY_A, COUNTRY_B = "GB", "US"
+# The forecast learns from the days before this one.
+FORECAST_CUT = "2026-04-01"
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +41,11 @@ def trending_ragged_recover(spark: SparkSession, folder: str) -> DataFrame:
     return lines_reader.recovered_records(_lines(spark, folder))
 
 
+def trending_multiline_recover(spark: SparkSession, folder: str, raw_files: str | None = None) -> DataFrame:
+    """Records that line breaks in quoted text have split over several lines."""
+    return multiline_records(_lines(spark, folder, raw_files))
+
+
 def malformed_line_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Lines neither reader accepts, as stored."""
     return lines_reader.rejected_lines(_lines(spark, folder))
@@ -231,6 +239,36 @@ def trend_log_history(spark: SparkSession, folder: str, table_root: str | None =
     return history.merge_history(spark, table_root or fresh_dir(spark, "trend_log_history"), _log(spark, folder))
 
 
+def removed_video_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the curated table anew from the log and delete the videos that have been taken down.
+
+    The purged table is committed first. Then the snapshot before it, which
+    this run has written, is emptied, so that no version holds their data.
+    """
+    root = fresh_dir(spark, "removed_video_purge")
+    log = _log(spark, folder)
+    curated = merge_latest(spark, root, log)
+    table = SnapshotTable(spark, root)
+    full = table.latest_version()
+    purged = table.commit(trendlog.without_removed(curated, log), full + 1)
+    table.commit(spark.createDataFrame([], curated.schema), full)
+    return purged
+
+
+def growth_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.growth_report_revisions(_log(spark, folder))
+
+
+def tag_pair_associations(spark: SparkSession, folder: str, min_percent: int = 1) -> DataFrame:
+    return tags.tag_pair_associations(_log(spark, folder), min_percent)
+
+
+def view_forecast_job(spark: SparkSession, folder: str, cut: str = FORECAST_CUT) -> DataFrame:
+    """Forecasts for the curated rows dated ``cut`` or later, learnt from the days before."""
+    curated = trendlog.latest_per_key(trendlog.curated_rows(_log(spark, folder)))
+    return forecast.forecast_views(curated, cut)
+
+
 def monthly_view_gain_report(spark: SparkSession, folder: str) -> DataFrame:
     return growth.monthly_view_gain_report(_log(spark, folder))
 
