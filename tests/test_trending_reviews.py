@@ -41,13 +41,19 @@ def test_only_the_latest_flag_removes_a_video(spark):
     assert purged.count() == without_removed(purged, log).count()
 
 
-def test_no_older_version_keeps_removed_videos(spark):
+def test_no_older_version_keeps_removed_videos(spark, scratch):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/trend_log.parquet")
+    gone = [row[0] for row in log.select(F.trim("video_id")).distinct().orderBy("trim(video_id)").limit(5).collect()]
+    flagged = log.withColumn("video_error_or_removed", F.trim("video_id").isin(gone))
+    flagged.write.parquet(f"{scratch}/trend_log.parquet")
     tables = lambda: set(glob.glob(f"{work_root(spark)}/viewlens/removed_video_purge/*"))
     before = tables()
-    purged = trending.removed_video_purge(spark, data_dir("sf0.01"))
+    purged = trending.removed_video_purge(spark, scratch)
+    kept = trending.trend_log_upsert(spark, scratch).where(~F.col("video_id").isin(gone))
+    assert_same_rows(purged.collect(), [tuple(row) for row in kept.collect()])
     (table,) = tables() - before
-    counts = [spark.read.schema(CURATED).parquet(version).count() for version in sorted(glob.glob(f"{table}/v=*"))]
-    assert counts == [0, purged.count()] and 0 < counts[1] < trending.trend_log_upsert(spark, data_dir("sf0.01")).count()
+    versions = [spark.read.schema(CURATED).parquet(path) for path in sorted(glob.glob(f"{table}/v=*"))]
+    assert len(versions) == 2 and all(version.where(F.col("video_id").isin(gone)).isEmpty() for version in versions)
 
 
 def test_reports_before_and_after_late_rows(spark):
