@@ -29,6 +29,23 @@ def test_trending_files_round_trip(spark, scratch):
     assert sorted(ours) == sorted(theirs)
 
 
+def test_pieces_of_a_file_are_numbered_like_the_whole(spark, scratch):
+    texts = {"long.csv": [f"{n} é" * (n % 7) + "\r" * (n % 2) for n in range(5000)], "short.csv": ["one", "", "two"], "empty.csv": []}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(lines) + "\n" * (name == "short.csv"))
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "3000b")
+    try:
+        assert spark.read.text(f"{scratch}/long.csv").rdd.getNumPartitions() > 20
+        rows = files.read_trending_files(spark, scratch).collect()
+    finally:
+        spark.conf.set(size, usual)
+    got = sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in rows)
+    assert got == sorted((name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1))
+
+
 def test_labelled_csv_gives_the_images_of_the_tables(spark, scratch):
     tables = [spark.read.parquet(f"{data_dir('odd')}/img_{name}.parquet") for name in ("train", "test")]
     for name, table in zip(("train", "test"), tables):

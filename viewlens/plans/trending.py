@@ -11,7 +11,7 @@ from viewlens.sources import trending as lines_reader
 from viewlens.sources.sinks import SnapshotTable, write_text_lines
 from viewlens.sources.files import read_trending_files
 from viewlens.sources.multiline import multiline_records
-from viewlens.sources.tables import read_spread, read_table, spread
+from viewlens.sources.tables import read_spread, read_table
 
 COUNTRY_A, COUNTRY_B = "GB", "US"
 # The forecast learns from the days before this one.
@@ -25,7 +25,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 def _lines(spark: SparkSession, folder: str, raw_files: str | None = None) -> DataFrame:
     """Raw line records: the ``trend_lines`` table, or the CSV files under ``raw_files``."""
     if raw_files is not None:
-        return spread(read_trending_files(spark, raw_files))
+        return read_trending_files(spark, raw_files)
     return read_spread(spark, folder, "trend_lines")
 
 

@@ -1,9 +1,8 @@
 """Readers for the raw files the jobs start from.
 
 * Trending CSV files become line records (source_file, line_no, line,
-  arrived_at), the input of :mod:`viewlens.sources.trending`. Each file is
-  read whole and split into numbered lines, so record numbers are exact;
-  arrived_at is the file's modification time.
+  arrived_at), the input of :mod:`viewlens.sources.trending`; arrived_at is
+  the file's modification time.
 * Headerless labelled-image CSV files (label first, then the pixels) become
   labels and pixel arrays with a declared schema, so no inference pass runs
   over the data. Lines that are no valid image are set aside with a reason.
@@ -13,9 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewlens.session import work_root
 from viewlens.sources.images import N_PIXELS, failed_check, pixel_array
 
 
@@ -23,23 +23,22 @@ def read_trending_files(spark: SparkSession, path: str) -> DataFrame:
     """Line records of every file under ``path``: (source_file, line_no, line, arrived_at).
 
     Lines are split on LF; a CR before it stays part of the line, as the
-    parsers expect. A final empty piece after a trailing newline is not a
-    line. A file is read as one value, which suits files of a country and week.
+    parsers expect. ``source_file`` is the file's URI. Large files are read in
+    pieces by many tasks: a line's number is its place in the piece plus the
+    lines of the pieces before. The lines are checkpointed, since another scan
+    might cut the files elsewhere.
     """
-    # The binaryFile source yields one row per file with its own path and
-    # modification time next to its bytes, so lines can never be attributed
-    # to another file.
-    files = (spark.read.format("binaryFile").load(path)
-             .select(F.col("path").alias("source_file"),
-                     F.col("modificationTime").alias("arrived_at"),
-                     F.decode(F.col("content"), "UTF-8").alias("value")))
-    lines = files.select("source_file", "arrived_at",
-                         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-                         F.size(F.split(F.col("value"), "\n", -1)).alias("n"),
-                         F.col("value").endswith("\n").alias("trailing"))
-    return (lines.where(~(F.col("trailing") & (F.col("pos") == F.col("n") - 1)))
-            .select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
-                    "arrived_at"))
+    work_root(spark)
+    piece = ["source_file", "start"]
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+                     F.col("_metadata.file_modification_time").alias("arrived_at")).checkpoint())
+    pieces = lines.groupBy(*piece).agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("source_file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = pieces.select(*piece, (F.coalesce(before, F.lit(0)) + 1 - F.col("first")).alias("offset"))
+    return lines.join(offsets, piece).select(
+        "source_file", (F.col("place") + F.col("offset")).cast("int").alias("line_no"), "line", "arrived_at")
 
 
 def read_labelled_csv(spark: SparkSession, files: dict[str, str], n_features: int = N_PIXELS) -> DataFrame:
