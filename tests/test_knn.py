@@ -91,3 +91,13 @@ def test_blocks_copy_few_rows_and_fill_the_cluster():
     bq, br = plan_blocks(10_000, 60_000, 20_000)
     assert bq * br >= 20_000 and 10_000 * br + 60_000 * bq < 7_100_000
     assert plan_blocks(1, 1, 64) == (1, 1)
+
+
+def test_all_pairs_come_out_in_bounded_pieces(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(knn, "PAIR_BLOCK_ROWS", 100)
+    rows = lambda n: spark.range(n).selectExpr("id as image_id", "int(id % 10) as label", "array(id % 7, id % 11) as features")
+    pairs = knn.knn_distances(rows(1000), rows(1500))
+    pieces = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]  # a task per pair of blocks
+    assert sum(pieces) == 1000 * 1500 and max(pieces) < 2.5 * 100 * 100

@@ -37,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TEST_BLOCK_ROWS = 4096
 TRAIN_BLOCK_ROWS = 8192
+# Rows of either side in a block whose pairs all come out: about a million pairs, or 32 MB, at a time.
+PAIR_BLOCK_ROWS = 1024
 _CHUNK_ROWS = 512
 
 CANDIDATE_SCHEMA = "image_id long, train_id long, train_label int, dist2 double"
@@ -163,6 +165,9 @@ def knn_distances(test: DataFrame, train: DataFrame, exact: bool = True,
     Inputs have ``image_id``, ``label`` (training side) and ``features``, a
     numeric array. With ``exact`` (integer features) dist2 is a bigint.
     """
+    if blocks is None:
+        blocks = plan_blocks(test.count(), train.count(), 2 * test.sparkSession.sparkContext.defaultParallelism,
+                             PAIR_BLOCK_ROWS, PAIR_BLOCK_ROWS)
     out = _blocked(test, train, None, exact, blocks)
     if exact:
         out = out.withColumn("dist2", F.col("dist2").cast("bigint"))
