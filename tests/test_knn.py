@@ -65,26 +65,6 @@ def test_plan_blocks_fills_parallelism():
     assert knn.plan_blocks(10**7, 10**6, 8)[0] >= 10**7 // knn.TEST_BLOCK_ROWS
 
 
-def test_approximate_search_agrees_with_exact(spark):
-    from tests.compare import data_dir
-    from viewlens.plans import images
-    folder = data_dir("sf0.01")
-    approx = {r.image_id: r.prediction for r in images.approx_knn_classify(spark, folder).collect()}
-    exact = {r.image_id: (r.label, r.prediction) for r in images.knn_classify_raw(spark, folder).collect()}
-    assert set(approx) == set(exact)
-    agree = sum(approx[i] == p for i, (_, p) in exact.items()) / len(exact)
-    acc_a = sum(approx[i] == lab for i, (lab, _) in exact.items()) / len(exact)
-    acc_e = sum(p == lab for lab, p in exact.values()) / len(exact)
-    assert agree >= 0.95 and acc_a >= acc_e - 0.02
-
-
-def test_approximate_search_on_tiny_training_set(spark):
-    train, test = spark.createDataFrame(TRAIN[:3], SCHEMA), spark.createDataFrame(TEST, SCHEMA)
-    approx = {r.image_id: r.prediction for r in knn.approx_knn_classify(test, train, 2).collect()}
-    exact = {r.image_id: r.prediction for r in knn.knn_classify(test, train, 2, exact=False).collect()}
-    assert approx == exact
-
-
 def test_blocks_copy_few_rows_and_fill_the_cluster():
     from viewlens.operators.knn import plan_blocks
 

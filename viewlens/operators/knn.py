@@ -29,8 +29,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlens.session import work_root
-
 # Ship this module's task functions by value, so Python workers need only
 # numpy and pyarrow, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -212,94 +210,3 @@ def knn_classify(test: DataFrame, train: DataFrame, k: int = 5, exact: bool = Tr
     return (test.select(F.col("image_id").cast("long"), F.col("label").cast("int"))
             .join(votes, "image_id", "left")
             .select("image_id", "label", F.col("prediction").cast("int")))
-
-
-# ---- approximate search ------------------------------------------------------
-
-def _probe_clusters(centroids: np.ndarray, n_probe: int):
-    """mapInArrow function: each test row once per one of its n_probe nearest centroids."""
-    c_norm = np.einsum("ij,ij->i", centroids, centroids)
-
-    def run(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            x = _matrix(table, "features")
-            if x.shape[0] == 0:
-                continue
-            d2 = np.einsum("ij,ij->i", x, x)[:, None] + c_norm[None, :] - 2.0 * (x @ centroids.T)
-            p = min(n_probe, centroids.shape[0])
-            nearest = np.argpartition(d2, p - 1, axis=1)[:, :p]
-            rows = np.repeat(np.arange(x.shape[0]), p)
-            yield pa.RecordBatch.from_pydict({
-                "image_id": pa.array(table.column("image_id").to_numpy()[rows], pa.int64()),
-                "features": table.column("features").combine_chunks().take(pa.array(rows)),
-                "cluster": pa.array(nearest.ravel().astype(np.int32), pa.int32()),
-            })
-    return run
-
-
-def approx_knn_neighbours(test: DataFrame, train: DataFrame, k: int = 5,
-                          n_clusters: int | None = None, n_probe: int | None = None,
-                          block_rows: int = TRAIN_BLOCK_ROWS, seed: int = 1234) -> DataFrame:
-    """Candidate k nearest neighbours from an inverted-file (cluster) index.
-
-    Training rows are clustered with Spark ML k-means; a test row is compared
-    only with the rows of its ``n_probe`` nearest clusters, which cuts the
-    work from |test| x |train| to about |test| x |train| x n_probe / n_clusters.
-    A cluster larger than ``block_rows`` is split into hash sub-blocks, each
-    meeting the test rows that probe it in its own task, so one dominant
-    cluster cannot overload a task. Only the centroids (n_clusters x dims,
-    fixed by the parameters) travel with the tasks.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    spark = test.sparkSession
-    work_root(spark)
-    n_train = train.count()
-    if n_train == 0:
-        raise ValueError("the training table is empty")
-    n_clusters = n_clusters or max(2, int(round(math.sqrt(n_train / 16))))
-    n_clusters = max(1, min(n_clusters, n_train))
-    n_probe = n_probe or max(3, math.ceil(0.15 * n_clusters))
-    vec = array_to_vector(F.col("features").cast("array<double>"))
-    km = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="_v", predictionCol="cluster").fit(
-        train.select("features", vec.alias("_v")))
-    # Cluster ids index the centres; k-means may return fewer centres than asked.
-    centroids = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])
-    assigned = (km.transform(train.withColumn("_v", vec))
-                .select(F.col("image_id").cast("long").alias("train_id"),
-                        F.col("label").cast("int").alias("train_label"), "features",
-                        F.col("cluster").cast("int").alias("cluster"))
-                .checkpoint())
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    subs = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows)))
-                        .cast("int").alias("n_sub"))
-    # One row per cluster: bounded by n_clusters, a parameter.
-    subs = F.broadcast(subs)
-    r = (assigned.join(subs, "cluster")
-         .withColumn("sub", F.pmod(F.xxhash64("train_id"), F.col("n_sub")).cast("int"))
-         .select("cluster", "sub", "train_id", "train_label", "features"))
-    probes = test.select(F.col("image_id").cast("long"), "features").mapInArrow(
-        _probe_clusters(centroids, n_probe),
-        f"image_id long, features {test.schema['features'].dataType.simpleString()}, cluster int")
-    q = (probes.join(subs, "cluster")
-         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1).cast("array<int>")))
-         .select("cluster", "sub", "image_id", "features"))
-    n_groups = max(2 * spark.sparkContext.defaultParallelism, n_clusters)
-    q = q.repartition(n_groups, "cluster", "sub")
-    r = r.repartition(n_groups, "cluster", "sub")
-    candidates = (q.groupBy("cluster", "sub").cogroup(r.groupBy("cluster", "sub"))
-                  .applyInArrow(_block_search(k, True), CANDIDATE_SCHEMA))
-    order = Window.partitionBy("image_id").orderBy("dist2", "train_id")
-    return (candidates.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
-            .select("image_id", "rank", "train_id", "train_label", "dist2"))
-
-
-def approx_knn_classify(test: DataFrame, train: DataFrame, k: int = 5, **index_options) -> DataFrame:
-    """(image_id, label, prediction) by vote among approximate nearest neighbours."""
-    votes = knn_majority_vote(approx_knn_neighbours(test, train, k, **index_options))
-    return (test.select(F.col("image_id").cast("long"), F.col("label").cast("int"))
-            .join(votes, "image_id", "left")
-            .select("image_id", "label", F.col("prediction").cast("int")))

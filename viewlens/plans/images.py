@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import features, knn, label_review
+from viewlens.operators import features, knn, label_review, vector_index
 from viewlens.session import fresh_dir
 from viewlens.sources import images
 from viewlens.sources.files import read_labelled_csv
@@ -268,6 +268,6 @@ GROUP BY k
 
 
 def approx_knn_classify(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    """(image_id, label, prediction) by kNN over an inverted-file cluster index on raw pixels."""
+    """(image_id, label, prediction) by kNN over a compressed index of the raw pixels."""
     test, train = _checkpointed(spark, folder)
-    return knn.approx_knn_classify(test, train, k)
+    return vector_index.approx_knn_classify(test, train, k)
