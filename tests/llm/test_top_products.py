@@ -16,6 +16,7 @@ def brute(vectors, queries, k):
 def test_equals_brute_force(spark, monkeypatch, spread):
     monkeypatch.setattr(search, "BUCKET_ROWS", 100)
     monkeypatch.setattr(search, "QUERY_ROWS", 16)
+    monkeypatch.setattr(search, "SLICE_ROWS", 7)
     monkeypatch.setattr(search, "SEED_ROWS", 50)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 8))
@@ -38,3 +39,16 @@ def test_few_rows_huge_values_and_no_rows(spark, scratch):
     assert [(r.query_id, r.vec_id) for r in sorted(got, key=lambda r: r["rank"])] == [(0, 5), (0, 1)]
     empty = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert search.top_products(empty, empty).collect() == []
+
+
+def test_vectors_go_only_where_queries_can_reach_them(spark, monkeypatch):
+    monkeypatch.setattr(search, "QUERY_ROWS", 100)
+    # 1,000 queries; the 50 long vectors give all of them a score that the 5,000 short ones can't reach.
+    vectors = spark.range(5050).selectExpr("id as vec_id", "if(id < 50, array(1000L, 1000L), array(3L, id % 5)) as vector")
+    queries = spark.range(10_000, 11_000).selectExpr("id as vec_id", "array(5L, 6L) as vector")
+    placed, own = [], search._placed
+    monkeypatch.setattr(search, "_placed", lambda *frames: placed.append(own(*frames)) or placed[0])
+    got = search.top_products(vectors, queries, 3)
+    assert {(r.rank, r.vec_id, r.score) for r in got.collect()} == {(n + 1, n, 11_000) for n in range(3)}
+    sent, held = placed[0]
+    assert (sent.count(), held.count()) == (1000, 50 * 10)

@@ -8,8 +8,9 @@ skips the bucket. A high cosine confines each coordinate of a unit vector to
 a narrow interval, so the query's heaviest coordinates select the candidates;
 for a low one only the candidates' lengths do. What remains is multiplied out.
 
-Buckets and query blocks have a bounded number of rows, and each pair of them
-is one task's group.
+Buckets are cut into parts, and the queries that can reach a bucket into
+blocks, of a bounded number of rows. Each part meets each block in a group of
+its own; a bucket that no query can reach is not sent anywhere.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewlens.session import work_root
 from viewlens.sources.tables import read_table
 
 BUCKET_ROWS = 8192
-QUERY_ROWS = 1024
+QUERY_ROWS = 8192
+SLICE_ROWS = 1024  # queries multiplied with a bucket at a time
 SEED_ROWS = 1024
 LENGTH_STEP = 1.1
 COORDINATE_COSINE = 0.8
@@ -115,36 +118,18 @@ def search_bucket(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray
     return found
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """(query_id, rank, vec_id, score): the k largest integer inner products per query.
-
-    Both inputs have ``vec_id`` (long, no value twice) and ``vector``
-    (array<long>). A query's own id is no candidate; ties go to the smaller
-    id. Rows without id or vector take no part. Vectors of different lengths
-    are compared as if the shorter one ended in zeros.
-    """
-    spark = vectors.sparkSession
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    step = F.when(F.col("length") > 0, F.floor(F.log("length") / float(np.log(LENGTH_STEP)))).otherwise(-1)
-    whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    rows = vectors.where(whole).select("vec_id", "vector", length.alias("length")).withColumn("step", step)
-    asked = queries.where(whole).select("vec_id", "vector", length.alias("length"))
-
-    steps = rows.groupBy("step").agg(F.count("*").alias("n"), F.max("length").alias("longest")).collect()
-    blocks = -(-asked.count() // QUERY_ROWS)
-    if not steps or not blocks:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+def _with_floors(asked: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """``asked`` with ``floor``, the k-th best score over the longest vectors of ``rows``."""
     longest = rows.orderBy(F.desc("length"), "vec_id").limit(SEED_ROWS).toArrow()
-    seeds = spark.sparkContext.broadcast(
-        (_matrix(longest["vector"]), longest["vec_id"].to_numpy()))
+    seeds = rows.sparkSession.sparkContext.broadcast((_matrix(longest["vector"]), longest["vec_id"].to_numpy()))
 
     def floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, seed_ids = seeds.value
         for batch in batches:
             ids = batch.column("vec_id").to_numpy()
             reached = np.full(len(ids), -np.inf)
-            for start in range(0, len(ids), QUERY_ROWS):
-                part = slice(start, start + QUERY_ROWS)
+            for start in range(0, len(ids), SLICE_ROWS):
+                part = slice(start, start + SLICE_ROWS)
                 scores = _products(_matrix(batch.column("vector")[part]), seed).astype(float)
                 scores[ids[part, None] == seed_ids] = -np.inf
                 if scores.shape[1] >= k:
@@ -153,25 +138,54 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
             reached -= np.where(np.abs(reached) < 2**53, 0, np.abs(reached) * SLACK)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(reached)], [*batch.schema.names, "floor"])
 
-    parts = {row["step"]: -(-row["n"] // BUCKET_ROWS) for row in steps}
-    plan = F.array(*(F.struct(F.lit(row["step"]).cast("long").alias("step"), F.lit(row["longest"]).alias("longest"),
-                              F.lit(parts[row["step"]]).alias("parts")) for row in steps))
-    reachable = F.filter(plan, lambda b: F.col("length") * b["longest"] * (1 + SLACK) + SLACK >= F.col("floor"))
-    sent = (asked.mapInArrow(floors, asked.select("*").schema.add("floor", "double"))
-            .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-            .withColumn("bucket", F.explode(reachable))
-            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bucket.parts").cast("long") - 1)))
-            .select("vec_id", "vector", "floor", "block", F.col("bucket.step").alias("step"), "part"))
-    sizes = F.create_map(*(F.lit(x).cast("long") for pair in parts.items() for x in pair))
-    held = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.element_at(sizes, F.col("step").cast("long"))))
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-            .select("vec_id", "vector", "block", F.col("step").cast("long").alias("step"), "part"))
+    return asked.mapInArrow(floors, asked.select("*").schema.add("floor", "double"))
+
+
+def _placed(rows: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and candidates with the (step, part, block) of each group in which they meet."""
+    # One row for each step of length, whatever the number of vectors.
+    steps = rows.groupBy("step").agg(F.ceil(F.count("*") / F.lit(BUCKET_ROWS)).alias("parts"),
+                                     F.max("length").alias("longest")).collect()
+    plan = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items())) for row in steps))
+    within = F.filter(plan, lambda b: F.col("length") * b["longest"] * (1 + SLACK) + SLACK >= F.col("floor"))
+    wanted = asked.withColumn("bucket", F.explode(within)).select("vec_id", "vector", "floor", "bucket.*")
+    blocks = F.broadcast(wanted.groupBy("step", "parts").agg(F.ceil(F.count("*") / F.lit(QUERY_ROWS)).alias("blocks"))
+                         .checkpoint())
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count))
+    sent = (wanted.join(blocks, ["step", "parts"])
+            .select("vec_id", "vector", "floor", "step", own("blocks").alias("block"), every("parts").alias("part")))
+    held = (rows.join(blocks, "step")
+            .select("vec_id", "vector", "step", own("parts").alias("part"), every("blocks").alias("block")))
+    return sent, held
+
+
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """(query_id, rank, vec_id, score): the k largest integer inner products per query.
+
+    Both inputs have ``vec_id`` (long, no value twice) and ``vector``
+    (array<long>). A query's own id is no candidate; ties go to the smaller
+    id. Rows without id or vector take no part. Vectors of different lengths
+    are compared as if the shorter one ended in zeros.
+    """
+    work_root(vectors.sparkSession)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    step = F.when(F.col("length") > 0, F.floor(F.log("length") / float(np.log(LENGTH_STEP)))).otherwise(-1)
+    whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
+    rows = vectors.where(whole).select("vec_id", "vector", length.alias("length")).withColumn("step", step.cast("long"))
+    asked = queries.where(whole).select("vec_id", "vector", length.alias("length"))
+    if rows.isEmpty():
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    sent, held = _placed(rows, _with_floors(asked, rows, k).checkpoint())
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = []
         if asked.num_rows and held.num_rows:
-            found = search_bucket(_matrix(asked["vector"]), asked["vec_id"].to_numpy(), asked["floor"].to_numpy(),
-                                  _matrix(held["vector"]), held["vec_id"].to_numpy(), k)
+            bucket, ids = _matrix(held["vector"]), held["vec_id"].to_numpy()
+            for start in range(0, asked.num_rows, SLICE_ROWS):
+                part = asked.slice(start, SLICE_ROWS)
+                found += search_bucket(_matrix(part["vector"]), part["vec_id"].to_numpy(), part["floor"].to_numpy(),
+                                       bucket, ids, k)
         columns = list(zip(*found)) or [[], [], []]
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
