@@ -146,7 +146,9 @@ def _placed(rows: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
     # One row for each step of length, whatever the number of vectors.
     steps = rows.groupBy("step").agg(F.ceil(F.count("*") / F.lit(BUCKET_ROWS)).alias("parts"),
                                      F.max("length").alias("longest")).collect()
-    plan = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items())) for row in steps))
+    # Both sides need keys of one type, or equal ones land in different tasks.
+    plan = F.array(*(F.struct(F.lit(row["step"]).cast("long").alias("step"), F.lit(row["parts"]).cast("long").alias("parts"),
+                              F.lit(row["longest"]).alias("longest")) for row in steps))
     within = F.filter(plan, lambda b: F.col("length") * b["longest"] * (1 + SLACK) + SLACK >= F.col("floor"))
     wanted = asked.withColumn("bucket", F.explode(within)).select("vec_id", "vector", "floor", "bucket.*")
     blocks = F.broadcast(wanted.groupBy("step", "parts").agg(F.ceil(F.count("*") / F.lit(QUERY_ROWS)).alias("blocks"))
