@@ -60,3 +60,9 @@ def test_few_training_rows_and_short_vectors(spark):
     for narrow in (lambda df: df, lambda df: df.withColumn("features", F.slice("features", 1, 1))):
         approx = {r.image_id: r.prediction for r in vector_index.approx_knn_classify(narrow(test), narrow(train), 1).collect()}
         assert approx == {10: 0, 11: 1}
+
+
+def test_no_training_rows_give_no_prediction(spark):
+    test = spark.createDataFrame([(10, 3, [0, 1])], SCHEMA)
+    got = vector_index.approx_knn_classify(test, spark.createDataFrame([], SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [(10, 3, None)]

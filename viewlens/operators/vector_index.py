@@ -10,6 +10,8 @@ rows, compares itself with their codes, and computes exact distances only to
 the ``candidates`` best. Both numbers are parameters, so the work for a test
 row stays the same when the training table grows; what grows is the number of
 cells, up to ``MAX_SIDE`` squared.
+A cell is always scanned whole, so test rows near a crowd of almost equal
+training rows cost more.
 
 Codebooks are learnt from a sample of about ``SAMPLE_ROWS`` training rows, chosen by a
 hash of the id. All rows are indexed.
@@ -210,8 +212,11 @@ def approx_knn_neighbours(test: DataFrame, train: DataFrame, k: int = 5, index:
     """(image_id, rank, train_id, train_label, dist2): the k nearest of each test row's candidates.
 
     Distances are exact, ties go to the smaller train_id. Pass an ``index`` of
-    ``train`` to use it for several searches.
+    ``train`` to use it for several searches. Without training rows there are no neighbours.
     """
+    if train.isEmpty():
+        return test.sparkSession.createDataFrame(
+            [], "image_id long, rank int, train_id long, train_label int, dist2 double")
     index = index or build_index(train)
     squares = F.zip_with("features", "train_features", lambda a, b: (a - b) * (a - b))
     ranked = (find_candidates(index, test, reach, max(k, candidates))
