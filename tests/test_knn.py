@@ -81,3 +81,29 @@ def test_all_pairs_come_out_in_bounded_pieces(spark, monkeypatch):
     pairs = knn.knn_distances(rows(1000), rows(1500))
     pieces = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]  # a task per pair of blocks
     assert sum(pieces) == 1000 * 1500 and max(pieces) < 2.5 * 100 * 100
+
+
+def test_ruling_out_pairs_keeps_long_vectors_exact(spark, monkeypatch):
+    monkeypatch.setattr(knn, "_CHUNK_COLUMNS", 64)
+    monkeypatch.setattr(knn, "AXES", 5)
+    rng = np.random.default_rng(3)
+    centres = rng.integers(0, 250, (6, 90))
+    near = lambda n, scale: np.rint((centres[rng.integers(0, 6, n)] + rng.integers(0, 3, (n, 90))) * scale).astype(int)
+    for scale in (1, 40):  # values that fit a byte, and larger ones
+        tr, te = near(500, scale), near(60, scale)
+        tr[100:200] = tr[0]  # a crowd of equal vectors, larger than k
+        te[0] = tr[0]
+        rows = lambda x, first: spark.createDataFrame([(first + i, i % 10, v.tolist()) for i, v in enumerate(x)],
+                                                      "image_id long, label int, features array<int>")
+        got = {(r.image_id, r.rank): (r.train_id, r.dist2) for r in
+               knn.knn_neighbours(rows(te, 0), rows(tr, 1000), 5, blocks=(2, 2)).collect()}
+        for i in range(60):
+            d2 = ((tr - te[i]) ** 2).sum(axis=1)
+            best = sorted(range(500), key=lambda j: (d2[j], j))[:5]
+            assert [got[i, rank + 1] for rank in range(5)] == [(1000 + j, d2[j]) for j in best]
+
+
+def test_rows_are_not_copied_through_a_shuffle(spark):
+    rows = spark.range(50).selectExpr("id as image_id", "int(id % 10) as label", "array(id % 7, id % 11) as features")
+    plan = knn.knn_distances(rows, rows, blocks=(4, 6))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -29,7 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlens.operators.knn import TEST_BLOCK_ROWS, TRAIN_BLOCK_ROWS, _matrix, _top_k_rows, knn_majority_vote
+from viewlens.operators.knn import _matrix, knn_majority_vote
 from viewlens.session import work_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,6 +41,9 @@ PIECES = 28
 CODEBOOK = 256
 REACH = 4096
 CANDIDATES = 64
+# Rows of either side that are compared at a time within a crowded cell.
+TEST_BLOCK_ROWS = 4096
+TRAIN_BLOCK_ROWS = 8192
 _ROUNDS = 12
 _CHUNK_ROWS = 512
 
@@ -59,6 +62,24 @@ def _distances(x: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", entries, entries)[None, :] - 2 * (x @ entries.T)
 
 
+def _top_k_rows(d2: np.ndarray, ids: np.ndarray, k: int):
+    """Indices (row, col) of the k smallest (distance, id) per row, in rank order."""
+    nq, nr = d2.shape
+    kk = min(k, nr)
+    if nr > kk:
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
+        rows, cols = np.nonzero(d2 <= kth[:, None])
+    else:
+        rows, cols = np.divmod(np.arange(nq * nr), nr)
+    dist = d2[rows, cols]
+    order = np.lexsort((ids[cols], dist, rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, rows, side="left")
+    rank = np.arange(len(rows)) - starts
+    keep = rank < kk
+    return rows[keep], cols[keep], rank[keep]
+
+
 def _split(x: np.ndarray, books: list[np.ndarray]) -> list[np.ndarray]:
     """Columns of ``x`` that belong to each codebook."""
     return np.split(x, np.cumsum([book.shape[1] for book in books])[:-1], axis=1)
