@@ -66,3 +66,10 @@ def test_no_training_rows_give_no_prediction(spark):
     test = spark.createDataFrame([(10, 3, [0, 1])], SCHEMA)
     got = vector_index.approx_knn_classify(test, spark.createDataFrame([], SCHEMA)).collect()
     assert [tuple(r) for r in got] == [(10, 3, None)]
+
+
+def test_vectors_are_never_broadcast(spark):
+    test, train = images._checkpointed(spark, data_dir("sf0.01"))
+    near = vector_index.approx_knn_neighbours(test, train)
+    plan = near._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[1:]
+    assert not any("features" in part.split("Exchange")[0].split("Join")[0] for part in plan)

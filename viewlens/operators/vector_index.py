@@ -29,7 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlens.operators.knn import _matrix, knn_majority_vote
+from viewlens.operators.knn import _matrix, _pair_distances, knn_majority_vote
 from viewlens.session import work_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -187,9 +187,13 @@ def _visits(index: VectorIndex, test: DataFrame, reach: int) -> DataFrame:
 
 
 def find_candidates(index: VectorIndex, test: DataFrame, reach: int = REACH,
-                    candidates: int = CANDIDATES) -> DataFrame:
+                    candidates: int = CANDIDATES, train: DataFrame | None = None) -> DataFrame:
     """(image_id, train_id): up to ``candidates`` training rows per test row, the nearest by their codes.
 
+    With the vectors of ``train`` their exact squared distances come as ``dist2``.
+    They are computed where a cell is scanned, so vectors travel once per cell
+    and not once per candidate.
+
     A cell with many rows or many visitors is cut into blocks of bounded size
     on either side, and each pair of blocks is compared on its own.
     """
@@ -198,34 +202,41 @@ def find_candidates(index: VectorIndex, test: DataFrame, reach: int = REACH,
     # One row per cell: at most MAX_SIDE squared.
     cells = F.broadcast(visits.groupBy("cell").agg(blocks(TEST_BLOCK_ROWS).alias("test_blocks")).join(
         index.codes.groupBy("cell").agg(blocks(TRAIN_BLOCK_ROWS).alias("train_blocks")), "cell"))
+    # Packed vectors are far larger than Spark estimates: without the hint whole tables are broadcast.
+    vectors = lambda rows, key: rows.select(F.col("image_id").cast("long").alias(key), "features").hint("merge")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda row, n: F.pmod(F.xxhash64(row), F.col(n)).cast("int")
     keys = ("cell", "test_block", "train_block")
     asked = (visits.join(cells, "cell").withColumn("test_block", own("image_id", "test_blocks"))
              .withColumn("train_block", every("train_blocks")).select(*keys, "image_id")
-             .join(test.select(F.col("image_id").cast("long"), F.col("features").cast("array<float>")), "image_id"))
+             .join(vectors(test, "image_id"), "image_id"))
     held = (index.codes.join(cells, "cell").withColumn("train_block", own("train_id", "train_blocks"))
             .withColumn("test_block", every("test_blocks")).select(*keys, "train_id", "code"))
+    if train is not None:
+        held = held.join(vectors(train, "train_id"), "train_id")
     pieces = index.pieces
 
     def scan(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
         if asked.num_rows and held.num_rows:
             code = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint8).reshape(held.num_rows, -1)
             decoded = np.concatenate([book[code[:, p]] for p, book in enumerate(pieces)], axis=1)
             ids, test_ids = held["train_id"].to_numpy(), asked["image_id"].to_numpy()
-            x = _matrix(asked, "features").astype(np.float32)
+            x = _matrix(asked, "features")
+            vectors = _matrix(held, "features") if "features" in held.column_names else None
             for start in range(0, len(x), _CHUNK_ROWS):
                 part = x[start:start + _CHUNK_ROWS]
-                far = _distances(part, decoded)
+                far = _distances(part.astype(np.float32), decoded)
                 rows, columns, _ = _top_k_rows(far, ids, candidates)
-                found.append((test_ids[start + rows], ids[columns], far[rows, columns].astype(float)))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["image_id", "train_id", "far"])
+                exact = np.zeros(len(rows)) if vectors is None else _pair_distances(part, vectors, rows, columns)
+                found.append((test_ids[start + rows], ids[columns], far[rows, columns].astype(float), exact))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["image_id", "train_id", "far", "dist2"])
 
-    near = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(scan, "image_id long, train_id long, far double")
+    near = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(
+        scan, "image_id long, train_id long, far double, dist2 double")
     order = Window.partitionBy("image_id").orderBy("far", "train_id")
     return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= candidates)
-            .select("image_id", "train_id"))
+            .select("image_id", "train_id", *(["dist2"] if train is not None else [])))
 
 
 def approx_knn_neighbours(test: DataFrame, train: DataFrame, k: int = 5, index: VectorIndex | None = None,
@@ -239,17 +250,11 @@ def approx_knn_neighbours(test: DataFrame, train: DataFrame, k: int = 5, index:
         return test.sparkSession.createDataFrame(
             [], "image_id long, rank int, train_id long, train_label int, dist2 double")
     index = index or build_index(train)
-    squares = F.zip_with("features", "train_features", lambda a, b: (a - b) * (a - b))
-    ranked = (find_candidates(index, test, reach, max(k, candidates))
-              .join(train.select(F.col("image_id").cast("long").alias("train_id"),
-                                 F.col("label").cast("int").alias("train_label"),
-                                 F.col("features").cast("array<double>").alias("train_features")), "train_id")
-              .join(test.select(F.col("image_id").cast("long"), F.col("features").cast("array<double>")), "image_id")
-              .select("image_id", "train_id", "train_label",
-                      F.aggregate(squares, F.lit(0.0), lambda total, x: total + x).alias("dist2")))
     order = Window.partitionBy("image_id").orderBy("dist2", "train_id")
-    return (ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("image_id", "rank", "train_id", "train_label", "dist2"))
+    nearest = (find_candidates(index, test, reach, max(k, candidates), train)
+               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    labels = train.select(F.col("image_id").cast("long").alias("train_id"), F.col("label").cast("int").alias("train_label"))
+    return nearest.join(labels.hint("merge"), "train_id").select("image_id", "rank", "train_id", "train_label", "dist2")
 
 
 def approx_knn_classify(test: DataFrame, train: DataFrame, k: int = 5, **options) -> DataFrame:
