@@ -84,3 +84,17 @@ def test_partial_sums_of_many_tasks_are_added_in_small_groups(spark):
                                      F.array(F.col("id").cast("double")).alias("s"), F.array(F.lit(2.0)).alias("g"))
     total = add_partials(rows).collect()
     assert [(r.n, r.s, r.g) for r in total] == [(parts, [parts * (parts - 1) / 2], [2.0 * parts])]
+
+
+def test_matrices_added_in_one_task_stay_small():
+    import numpy as np
+    import pyarrow as pa
+
+    from viewlens.operators import features
+
+    width = 200
+    matrix = pa.FixedSizeListArray.from_arrays(pa.array(np.ones(features.FAN_IN * width ** 2)), width ** 2)
+    sums = pa.FixedSizeListArray.from_arrays(pa.array(np.ones(features.FAN_IN * width)), width)
+    full = pa.table({"n": pa.array([1] * features.FAN_IN), "s": sums, "g": matrix})
+    assert features._add_up((pa.scalar(0),), full)["n"].to_pylist() == [features.FAN_IN]
+    assert full.nbytes * (784 / width) ** 2 < 100e6  # the same number of partial sums for whole images
