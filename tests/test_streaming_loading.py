@@ -106,6 +106,19 @@ def test_closed_days_do_not_depend_on_the_batches(spark, scratch):
         assert got == [(dt.date(2026, 1, 1), "GB", 3, 2, 4, 3)]
 
 
+def test_each_batch_writes_a_day_to_one_file(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    land(_log(spark), ["ingested_at"], landing, 2)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with many tasks
+    try:
+        trending_stream.daily_trending_counts_stream(spark, landing, out, 1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    days = glob.glob(f"{out}/partials/batch=*/trending_date=*")
+    assert days and all(len(glob.glob(f"{day}/*.parquet")) == 1 for day in days)
+
+
 def test_ingest_stream_and_incremental_load_agree(spark, scratch):
     folder = data_dir("sf0.001")
     lines = spark.read.parquet(f"{folder}/trend_lines.parquet")

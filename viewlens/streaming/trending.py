@@ -179,7 +179,8 @@ def daily_trending_counts_stream(spark: SparkSession, landing: str, out_root: st
                                 in_time.cast("long").alias("in_time"))
                    .groupBy("trending_date", "country", "video_id")
                    .agg(F.sum("in_time").alias("n"), F.count(F.lit(1)).alias("n_all"))).persist()
-        write_batch(partial, log_root, batch_id, partition_by=["trending_date"])
+        # Rows of a day go together, or every task would write a small file for every day.
+        write_batch(partial.hint("rebalance", "trending_date"), log_root, batch_id, partition_by=["trending_date"])
         # A late row tells the time as well as any other.
         write_batch(batch.agg(F.max("ingested_at").alias("max_ingested")), marks_root, batch_id)
         partial.unpersist()
