@@ -107,3 +107,20 @@ def test_rows_are_not_copied_through_a_shuffle(spark):
     rows = spark.range(50).selectExpr("id as image_id", "int(id % 10) as label", "array(id % 7, id % 11) as features")
     plan = knn.knn_distances(rows, rows, blocks=(4, 6))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_candidates_do_not_grow_with_the_training_blocks(spark, monkeypatch):
+    monkeypatch.setattr(knn, "TASKS_PER_CORE", 2 / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(knn, "BOX_ROWS", 16)
+    monkeypatch.setattr(knn, "AXES", 5)
+    rng = np.random.default_rng(5)
+    tr, te = rng.integers(0, 9, (900, 20)), rng.integers(0, 9, (50, 20))
+    rows = lambda x, first: spark.createDataFrame([(first + i, i % 10, v.tolist()) for i, v in enumerate(x)],
+                                                  "image_id long, label int, features array<int>")
+    test, train = rows(te, 0).checkpoint(), rows(tr, 1000).checkpoint()
+    assert knn._candidates(test, train, 3, (1, 12)).count() <= 2 * 3 * 50
+    got = {(r.image_id, r.rank): (r.train_id, r.train_label, r.dist2) for r in knn.knn_neighbours(test, train, 3, blocks=(1, 12)).collect()}
+    for i in range(50):
+        d2 = ((tr - te[i]) ** 2).sum(axis=1)
+        best = sorted(range(900), key=lambda j: (d2[j], j))[:3]
+        assert [got[i, rank + 1] for rank in range(3)] == [(1000 + j, j % 10, d2[j]) for j in best]
