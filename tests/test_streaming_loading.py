@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, data_dir, duck_rows
-from viewlens.operators import overlap, trendlog
+from viewlens.operators import knn, overlap, trendlog
 from viewlens.plans import evaluation, images, loading, trending
+from viewlens.sources import images as image_source
 from viewlens.streaming import images as image_stream
 from viewlens.streaming import predictions as prediction_stream
 from viewlens.streaming import trending as trending_stream
@@ -161,3 +162,17 @@ def test_prediction_and_knn_streams(spark, scratch):
     image_stream.knn_stream_scoring(spark, img_landing, train, f"{scratch}/knn", max_files_per_trigger=1)
     assert sorted(image_stream.scored_result(spark, f"{scratch}/knn").collect()) == \
         sorted(images.knn_classify_raw(spark, folder).collect())
+
+
+def test_training_images_are_packed_once_for_all_batches(spark, scratch, monkeypatch):
+    rows = lambda first, n: spark.range(first, first + n).selectExpr(
+        "id as image_id", "int(id % 10) as label", *(f"int(id * {i + 1} % 251) as px{i}" for i in range(784)))
+    valid = lambda df: image_source.valid_pixels(df).withColumnRenamed("pixels", "features")
+    landing, packed, pack = f"{scratch}/images", [], knn._packed
+    for first in (0, 10, 20):
+        rows(first, 10).coalesce(1).write.mode("append").parquet(landing)
+    monkeypatch.setattr(knn, "_packed", lambda df, label, n, side: packed.append(side) or pack(df, label, n, side))
+    image_stream.knn_stream_scoring(spark, landing, valid(rows(5, 40)), f"{scratch}/knn", max_files_per_trigger=1)
+    assert sorted(packed) == ["test"] * 3 + ["train"]
+    assert sorted(image_stream.scored_result(spark, f"{scratch}/knn").collect()) == \
+        sorted(knn.knn_classify(valid(rows(0, 30)), valid(rows(5, 40))).collect())

@@ -24,20 +24,21 @@ def knn_stream_scoring(spark: SparkSession, landing: str, train: DataFrame, out_
     """Score valid test images as their files land, by exact kNN on raw pixels.
 
     ``train`` is the table of valid training images (image_id, label,
-    features); it is checkpointed once. Each batch keeps valid images not
-    scored by an earlier batch (an anti-join on image_id), so an image
-    arriving twice is scored once; a replayed batch rewrites its own folder.
+    features); it is packed for the search once, and every batch reads the
+    saved blocks. Each batch keeps valid images not scored by an earlier batch
+    (an anti-join on image_id), so an image arriving twice is scored once; a
+    replayed batch rewrites its own folder.
     """
     work_root(spark)
-    train = train.checkpoint()
+    blocks = knn.pack_training(train.checkpoint())
     scored_root = f"{out_root}/scored"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = (images.valid_pixels(batch).withColumnRenamed("pixels", "features"))
         earlier = (read_batches(spark, scored_root, SCORED_SCHEMA, keep_batch=True)
                    .where(F.col("batch") < batch_id))
-        fresh = fresh.join(earlier.select("image_id"), "image_id", "left_anti")
-        write_batch(knn.knn_classify(fresh, train, k), scored_root, batch_id)
+        fresh = fresh.join(earlier.select("image_id"), "image_id", "left_anti").checkpoint()
+        write_batch(knn.knn_classify(fresh, blocks, k), scored_root, batch_id)
 
     stream = file_stream(spark, landing, image_schema(), max_files_per_trigger)
     return run_batches(stream, handle, f"{out_root}/_checkpoint", until_done)
