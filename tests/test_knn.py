@@ -83,6 +83,16 @@ def test_all_pairs_come_out_in_bounded_pieces(spark, monkeypatch):
     assert sum(pieces) == 1000 * 1500 and max(pieces) < 2.5 * 100 * 100
 
 
+def test_all_pairs_leave_a_task_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(knn, "PAIR_BATCH_ROWS", 300)
+    rows = lambda n: spark.range(n).selectExpr("id as image_id", "int(id % 10) as label", "array(id % 7, id % 11) as features")
+    test, train = knn._blocks(rows(30), rows(70), (1, 1))
+    batches = list(knn._search_all(np.int64)(test.crossJoin(train).toArrow().to_batches()))
+    assert max(batch.num_rows for batch in batches) <= 300
+    got = {(i, j): (label, d2) for batch in batches for i, j, label, d2 in zip(*(column.to_pylist() for column in batch.columns))}
+    assert got == {(i, j): (j % 10, (i % 7 - j % 7) ** 2 + (i % 11 - j % 11) ** 2) for i in range(30) for j in range(70)}
+
+
 def test_ruling_out_pairs_keeps_long_vectors_exact(spark, monkeypatch):
     monkeypatch.setattr(knn, "_CHUNK_COLUMNS", 64)
     monkeypatch.setattr(knn, "AXES", 5)
